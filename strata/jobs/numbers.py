@@ -9,9 +9,10 @@ can be published by name in its catalog schema or exported as files.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.errors import LayerFailedError
@@ -116,6 +117,61 @@ def feed_rows_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# A feed row counts as late when it lands more than this long after emission.
+LATE_AFTER_SECONDS = 3600
+
+FEED_LANDING_DELAY_SQL = """
+SELECT source, count(*) AS rows,
+       count(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(emitted_at) > 3600000000) AS late_rows,
+       max(epoch_us(landed_at) - epoch_us(emitted_at)) / 1e6 AS max_delay_seconds
+FROM number_feed GROUP BY source
+"""
+
+
+def feed_landing_delay(spark: SparkSession, tables_dir: str, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per sending system: rows, rows landing late, and the longest delay.
+
+    The delay is ``landed_at - emitted_at``; it tells how long a streaming
+    bronze layer keyed on emission time must wait (its watermark) before
+    closing a window.  A row without an emission time has no delay.
+    """
+    delay_us = F.unix_micros("landed_at") - F.unix_micros("emitted_at")
+    feed = read_feed(spark, tables_dir).select("source", delay_us.alias("delay_us"))
+    return feed.groupBy("source").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("delay_us") > late_after_seconds * 1_000_000, True)).alias("late_rows"),
+        (F.max("delay_us") / F.lit(1e6)).alias("max_delay_seconds"),
+    )
+
+
+FEED_REPLAYED_FILES_SQL = """
+WITH per_row AS (
+  SELECT file_name, count(*) AS copies FROM number_feed GROUP BY file_name, id, source, emitted_at
+)
+SELECT file_name, sum(copies) AS rows, count(*) AS distinct_rows, sum(copies) - count(*) AS repeated_rows
+FROM per_row GROUP BY file_name HAVING sum(copies) > count(*)
+"""
+
+
+def feed_replayed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files whose rows landed more than once: replays and double deliveries.
+
+    Rows are the same delivery when they agree on everything but
+    ``landed_at``.  Per such file: the rows landed, the distinct rows among
+    them, and how many landings repeated a row.  Aggregating per row first
+    spreads every file over all partitions before the per-file count.
+    """
+    per_row = read_feed(spark, tables_dir).groupBy("file_name", "id", "source", "emitted_at").agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+    per_file = per_row.groupBy("file_name").agg(
+        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
+    )
+    return per_file.where(F.col("rows") > F.col("distinct_rows")).withColumn(
+        "repeated_rows", F.col("rows") - F.col("distinct_rows")
+    )
+
+
 RANGE_SILVER_SQL = f"""
 SELECT id, {_STAMP_SQL} AS ts, id * 2 AS double_id
 FROM (SELECT CAST(unnest(range(0, (SELECT count(*) FROM number_feed))) AS BIGINT) AS id)
@@ -224,25 +280,41 @@ FROM targets t CROSS JOIN (VALUES ('bronze'), ('silver')) l(layer)
 
 
 def numbers_refresh_all_targets(
-    spark: SparkSession, tables_dir: str, at: datetime | None = DEFAULT_STAMP, storage_base: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    at: datetime | None = DEFAULT_STAMP,
+    storage_base: str | None = None,
+    max_parallel: int = 4,
 ) -> DataFrame:
     """Refresh every target's layers in its own storage; report rows per table.
 
-    A failing layer stops that target's later layers; the other targets are
-    still refreshed, and the job then raises naming every failed target.
+    Targets are independent, so up to ``max_parallel`` of them refresh at
+    once, each from its own driver thread (Spark schedules the concurrent
+    jobs side by side); within a target the layers stay in order.  A failing
+    layer stops that target's later layers; the other targets are still
+    refreshed, and the job then raises naming every failed target.  Row
+    counts are read back from the stored Parquet footers.
     """
     targets = read_targets(spark, tables_dir)
     base = storage_base or work_folder(spark, "numbers_all_targets")
     feed = read_feed(spark, tables_dir)
+
+    def refresh(target: Target) -> None:
+        refresh_target(spark, feed, target, base, at)
+
     failed = {}
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(targets)))) as pool:
+        futures = {pool.submit(refresh, t): t for t in targets}
+        for future in as_completed(futures):
+            exc = future.exception()
+            if exc is not None:
+                name = futures[future].target
+                log.error("target %s: %s", name, exc)
+                failed[name] = exc
+    if failed:
+        raise RuntimeError(f"refresh failed for targets {sorted(failed)}") from next(iter(failed.values()))
     counted = []
     for target in targets:
-        try:
-            refresh_target(spark, feed, target, base, at)
-        except LayerFailedError as exc:
-            log.error("target %s: %s", target.target, exc)
-            failed[target.target] = exc
-            continue
         root = storage_location(base, target.storage_root)
         for layer, table in LAYER_NAMES.items():
             logical = target.storage_root.rstrip("/") + "/" + table
@@ -256,8 +328,6 @@ def numbers_refresh_all_targets(
                     "rows",
                 )
             )
-    if failed:
-        raise RuntimeError(f"refresh failed for targets {sorted(failed)}") from next(iter(failed.values()))
     report = counted[0]
     for part in counted[1:]:
         report = report.unionByName(part)
@@ -349,26 +419,23 @@ def table_export_download(
 
     Each layer is written as header-carrying CSV (or ``fmt``) part files
     under ``export_dir/<table>``, in parallel by the executors; the files can
-    then be copied anywhere for inspection.  Returns one row per exported
-    table with its path, the format, and the rows read back from the export.
+    then be copied anywhere for inspection.  The rows of each export are
+    counted while it is written (an observed metric), so the export is read
+    once and never re-read.  Returns one row per exported table with its
+    name, format, path and rows.
     """
     targets = read_targets(spark, tables_dir)
     chosen = default_target(targets)
     base = work_folder(spark, "numbers_export")
     stored = refresh_target(spark, read_feed(spark, tables_dir), chosen, base, at)
     export_dir = export_dir or f"{base}/export"
-    parts = []
+    exported = []
     for name, table in stored.items():
         path = f"{export_dir.rstrip('/')}/{name}"
-        writer = table.write.mode("overwrite").format(fmt)
-        reader = spark.read.format(fmt)
+        seen = Observation(f"export_{name}")
+        writer = table.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt)
         if fmt == "csv":
             writer = writer.option("header", True).option("timestampFormat", EXPORT_TIMESTAMP_FORMAT)
-            reader = reader.option("header", True)
         writer.save(path)
-        parts.append(
-            reader.load(path)
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(name).alias("table_name"), F.lit(fmt).alias("export_format"), F.lit(path).alias("export_path"), "rows")
-        )
-    return parts[0].unionByName(parts[1])
+        exported.append((name, fmt, path, seen.get["rows"]))
+    return spark.createDataFrame(exported, "table_name string, export_format string, export_path string, rows bigint")

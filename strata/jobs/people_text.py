@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.jobs.people import AGE_THRESHOLD, EXPERIENCED, YOUNG, label_age_groups
 from strata.jobs.stamps import DEFAULT_STAMP
-from strata.operators import LINE_STATUS, bucket_counts, load_landed_text, split_landed_lines, stamp_rows
+from strata.operators import (
+    LINE_STATUS,
+    bucket_counts,
+    landed_file_summary,
+    load_landed_text,
+    split_landed_lines,
+    stamp_rows,
+)
 from strata.operators.landed_text import rejects_view, typed_view
 from strata.plans import Layer, refresh_layers
 from strata.session import work_folder
@@ -115,3 +122,35 @@ def people_lines_layer_refresh(
 def people_lines_quarantine(checked: DataFrame) -> DataFrame:
     """Rejected lines of a stored ``people_lines_checked`` layer, raw text and stamp."""
     return rejects_view(checked, PEOPLE_LINE_COLUMNS + ["ts"])
+
+
+PEOPLE_LINES_FILE_SUMMARY_SQL = """
+WITH per_line AS (
+  SELECT file_name, line_no, name, age, role, count(*) AS copies FROM people_lines GROUP BY ALL
+), marked AS (
+  SELECT file_name, copies,
+         (name IS NOT DISTINCT FROM 'name' AND age IS NOT DISTINCT FROM 'age'
+          AND role IS NOT DISTINCT FROM 'role') AS is_header,
+         (age IS NULL OR trim(age, ' ' || chr(9)) = '' OR
+          (regexp_full_match(trim(age, ' ' || chr(9)), '[+-]?[0-9]+')
+           AND TRY_CAST(trim(age, ' ' || chr(9)) AS INTEGER) IS NOT NULL)) AS is_valid
+  FROM per_line
+)
+SELECT file_name, sum(copies) AS lines,
+       coalesce(sum(copies) FILTER (WHERE is_header), 0) AS header_lines,
+       count(*) FILTER (WHERE NOT is_header) AS distinct_lines,
+       count(*) FILTER (WHERE NOT is_header AND is_valid) AS valid_lines,
+       count(*) FILTER (WHERE NOT is_header AND NOT is_valid) AS rejected_lines
+FROM marked GROUP BY file_name
+"""
+
+
+def people_lines_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed people file: lines, headers, distinct, valid and rejected lines.
+
+    A file delivered twice shows ``lines`` above ``header_lines +
+    distinct_lines``; the valid and rejected counts are what the typed load
+    and the quarantine take from it.
+    """
+    lines = read_table(spark, tables_dir, "people_lines").select(*PEOPLE_LINE_COLUMNS)
+    return landed_file_summary(lines, PEOPLE_INT_FIELDS, PEOPLE_LINE_HEADER)

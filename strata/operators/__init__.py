@@ -11,7 +11,7 @@ from strata.operators.columns import (
     scale_column,
     stamp_rows,
 )
-from strata.operators.landed_text import LINE_STATUS, load_landed_text, split_landed_lines
+from strata.operators.landed_text import LINE_STATUS, landed_file_summary, load_landed_text, split_landed_lines
 from strata.operators.summaries import bucket_counts, count_by, preview, threshold_sweep
 
 __all__ = [
@@ -21,6 +21,7 @@ __all__ = [
     "count_by",
     "derive_column",
     "flag_below",
+    "landed_file_summary",
     "load_landed_text",
     "preview",
     "rename_columns",

@@ -91,3 +91,33 @@ def load_landed_text(
     parquet_overwrite(classified, folder, partition_by=[LINE_STATUS])
     stored = parquet_scan(lines.sparkSession, folder)
     return typed_view(stored, raw_columns, int_fields), rejects_view(stored, raw_columns)
+
+
+def landed_file_summary(
+    lines: DataFrame,
+    int_fields: Mapping[str, str],
+    header: Mapping[str, str] | None = None,
+    file_col: str = "file_name",
+) -> DataFrame:
+    """Per landed file: lines, header lines, distinct lines, valid and rejected.
+
+    ``lines`` counts every landed line, repeats and headers included;
+    ``distinct_lines`` counts distinct non-header lines, which split into
+    ``valid_lines`` and ``rejected_lines`` by the typed-load rule.  Two
+    aggregates: whole lines first (spreading any one file over all
+    partitions), then files, each partial before its shuffle.
+    """
+    per_line = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("copies"))
+    is_header = _is_header(header) if header else F.lit(False)
+    valid = F.lit(True)
+    for field, type_name in int_fields.items():
+        valid = valid & int_text_is_valid(field, type_name)
+    marked = per_line.select(file_col, "copies", is_header.alias("is_header"), valid.alias("is_valid"))
+    body = ~F.col("is_header")
+    return marked.groupBy(file_col).agg(
+        F.sum("copies").alias("lines"),
+        F.coalesce(F.sum(F.when(F.col("is_header"), F.col("copies"))), F.lit(0)).alias("header_lines"),
+        F.count(F.when(body, True)).alias("distinct_lines"),
+        F.count(F.when(body & F.col("is_valid"), True)).alias("valid_lines"),
+        F.count(F.when(body & ~F.col("is_valid"), True)).alias("rejected_lines"),
+    )

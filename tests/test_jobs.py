@@ -11,6 +11,9 @@ JOBS_WITH_SQL = [
     (numbers.id_range, numbers.ID_RANGE_SQL),
     (numbers.feed_rows_per_source, numbers.FEED_ROWS_PER_SOURCE_SQL),
     (numbers.feed_rows_per_file, numbers.FEED_ROWS_PER_FILE_SQL),
+    (numbers.feed_landing_delay, numbers.FEED_LANDING_DELAY_SQL),
+    (numbers.feed_replayed_files, numbers.FEED_REPLAYED_FILES_SQL),
+    (people_text.people_lines_file_summary, people_text.PEOPLE_LINES_FILE_SUMMARY_SQL),
     (numbers.numbers_range_refresh, numbers.RANGE_SILVER_SQL),
     (numbers.numbers_layer_refresh, numbers.FEED_SILVER_SQL),
     (numbers.numbers_bronze_layer, numbers.FEED_BRONZE_SQL),
@@ -69,6 +72,8 @@ ODD_JOBS = [
     (people_text.people_text_rejects, people_text.PEOPLE_TEXT_REJECTS_SQL),
     (numbers.numbers_layer_refresh, numbers.FEED_SILVER_SQL),
     (numbers.feed_rows_per_file, numbers.FEED_ROWS_PER_FILE_SQL),
+    (numbers.feed_replayed_files, numbers.FEED_REPLAYED_FILES_SQL),
+    (people_text.people_lines_file_summary, people_text.PEOPLE_LINES_FILE_SUMMARY_SQL),
     (tables.events_type_counts, tables.EVENTS_TYPE_COUNTS_SQL),
     (tables.orders_status_counts_stored, tables.ORDERS_STATUS_COUNTS_SQL),
 ]
