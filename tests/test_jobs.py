@@ -1,4 +1,4 @@
-"""Every job with reference SQL, compared with DuckDB over the same tables."""
+"""Every job that has SQL stating its result, compared with DuckDB over the same tables."""
 
 import pytest
 
