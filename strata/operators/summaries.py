@@ -57,14 +57,16 @@ def threshold_sweep(
     """
     if highest < lowest:
         raise ValueError("highest must not be below lowest")
-    value = F.col(col)
-    floor = F.floor(value).cast("bigint")
-    first_above = F.least(F.greatest(floor, F.lit(lowest - 1)), F.lit(highest)) + F.lit(1)
+    value = F.col(col).cast("double")
+    # Clamp before flooring, so no value -- however large -- leaves bigint;
+    # inside the clamped range a double holds every whole threshold exactly.
+    clamped = F.least(F.greatest(value, F.lit(float(lowest - 1))), F.lit(float(highest)))
+    first_above = F.floor(clamped).cast("bigint") + F.lit(1)
     # greatest/least skip NULLs, so NULL is kept explicitly; NaN is not below
     # any threshold and goes with the values above them all.
     first_above = (
         F.when(value.isNull(), F.lit(None).cast("bigint"))
-        .when(F.isnan(value.cast("double")), F.lit(highest + 1))
+        .when(F.isnan(value), F.lit(highest + 1))
         .otherwise(first_above)
     )
     hist = (

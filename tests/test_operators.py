@@ -109,3 +109,14 @@ def test_bucket_counts_sum_and_partitioning(spark, ages, parts):
     want = Counter("Young" if a is not None and a < 30 else "Experienced" for a in ages)
     assert got == dict(want)
     assert sum(got.values()) == len(ages)
+
+
+def test_threshold_sweep_on_extreme_doubles(spark):
+    values = [1e300, -1e300, float("nan"), None, 2.5, float("inf"), float("-inf"), 3.0]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = sorted(map(tuple, threshold_sweep(df, "x", 0, 5).collect()))
+    brute = []
+    for t in range(0, 6):
+        below = sum(1 for v in values if v is not None and v == v and v < t)
+        brute.append((t, below, len(values) - below))
+    assert got == brute
