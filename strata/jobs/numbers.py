@@ -15,7 +15,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from strata.errors import LayerFailedError
 from strata.jobs.stamps import DEFAULT_STAMP
 from strata.operators import count_by, preview, scale_column, stamp_rows
 from strata.plans import (
@@ -25,7 +24,6 @@ from strata.plans import (
     find_target,
     layer_path,
     load_targets,
-    read_upstream,
     refresh_layers,
     silver_enrich,
     storage_location,

@@ -19,7 +19,6 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from strata.jobs.stamps import DEFAULT_STAMP
 from strata.operators import (
     bucket_by_threshold,
-    bucket_counts,
     count_by,
     flag_below,
     preview,

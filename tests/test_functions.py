@@ -1,8 +1,6 @@
-import math
 from datetime import datetime, timezone
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from strata.functions import below_threshold, int_text_is_valid, int_text_value, scaled, stamp_value, threshold_label
