@@ -23,6 +23,11 @@ REJECTED = "rejected"
 _TYPED_PREFIX = "typed__"
 
 
+def is_header_line(header: Mapping[str, str]):
+    """True where every field of ``header`` equals its text (NULL-safe)."""
+    return _is_header(header)
+
+
 def _is_header(header: Mapping[str, str]):
     cond = F.lit(True)
     for field, text in header.items():
@@ -31,7 +36,10 @@ def _is_header(header: Mapping[str, str]):
 
 
 def split_landed_lines(
-    lines: DataFrame, int_fields: Mapping[str, str], header: Mapping[str, str] | None = None
+    lines: DataFrame,
+    int_fields: Mapping[str, str],
+    header: Mapping[str, str] | None = None,
+    dedupe: bool = True,
 ) -> DataFrame:
     """Distinct non-header lines, classified as valid or rejected.
 
@@ -39,8 +47,9 @@ def split_landed_lines(
     as (``"int"``, ``"bigint"``...); see :mod:`strata.functions.text` for the
     rule.  A header line -- every field of ``header`` equal to its text -- is
     dropped, neither loaded nor rejected.  Lines equal in every column count
-    once.  The result keeps the raw columns and adds ``typed__<field>`` for
-    each integer field and ``line_status``.
+    once (pass ``dedupe=False`` when the caller already de-duplicated).  The
+    result keeps the raw columns and adds ``typed__<field>`` for each integer
+    field and ``line_status``.
 
     The header filter runs before the de-duplication so fewer rows shuffle;
     the de-duplication hashes whole lines, so a key that dominates one field
@@ -48,7 +57,8 @@ def split_landed_lines(
     """
     if header:
         lines = lines.where(~_is_header(header))
-    lines = lines.dropDuplicates()
+    if dedupe:
+        lines = lines.dropDuplicates()
     valid = F.lit(True)
     typed = []
     for field, type_name in int_fields.items():

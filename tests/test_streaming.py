@@ -2,6 +2,7 @@
 
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.jobs.people_text import PEOPLE_INT_FIELDS, PEOPLE_LINE_COLUMNS, PEOPLE_LINE_HEADER
@@ -62,7 +63,8 @@ def test_stream_restart_takes_every_row_once(spark, scratch):
     assert joined.count() == 0
 
 
-def test_people_lines_stream_matches_batch_rules(spark, scratch):
+@pytest.mark.parametrize("window", [None, "1 hour"])
+def test_people_lines_stream_matches_batch_rules(spark, scratch, window):
     landing = f"{scratch}/landing"
     path, ckpt = f"{scratch}/checked", checkpoint_path(scratch, "checked")
     schema = "file_name string, line_no bigint, name string, age string, role string"
@@ -78,7 +80,8 @@ def test_people_lines_stream_matches_batch_rules(spark, scratch):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
     lines_schema = spark.createDataFrame([], schema).schema
     query = checked_lines_stream(
-        spark, landing, lines_schema, path, ckpt, PEOPLE_INT_FIELDS, PEOPLE_LINE_HEADER, max_files_per_trigger=1
+        spark, landing, lines_schema, path, ckpt, PEOPLE_INT_FIELDS, PEOPLE_LINE_HEADER, max_files_per_trigger=1,
+        redelivery_window=window,
     )
     run_until_caught_up(query)
     load, rejects = read_checked_lines(spark, path, PEOPLE_LINE_COLUMNS, PEOPLE_INT_FIELDS)
@@ -90,7 +93,9 @@ def test_people_lines_stream_matches_batch_rules(spark, scratch):
     # A restart with the same checkpoint takes nothing twice.
     spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(landing)
     run_until_caught_up(
-        checked_lines_stream(spark, landing, lines_schema, path, ckpt, PEOPLE_INT_FIELDS, PEOPLE_LINE_HEADER)
+        checked_lines_stream(
+            spark, landing, lines_schema, path, ckpt, PEOPLE_INT_FIELDS, PEOPLE_LINE_HEADER, redelivery_window=window
+        )
     )
     load, rejects = read_checked_lines(spark, path, PEOPLE_LINE_COLUMNS, PEOPLE_INT_FIELDS)
     assert load.count() == 3 and rejects.count() == 1
