@@ -8,8 +8,6 @@ can be published by name in its catalog schema or exported as files.
 
 from __future__ import annotations
 
-import logging
-from concurrent.futures import ThreadPoolExecutor, as_completed
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,6 +23,7 @@ from strata.plans import (
     layer_path,
     load_targets,
     refresh_layers,
+    run_side_by_side,
     silver_enrich,
     storage_location,
 )
@@ -33,8 +32,6 @@ from strata.session import work_folder
 from strata.sinks import check_identifier, publish_tables
 from strata.sources import read_table, sized_range
 
-log = logging.getLogger(__name__)
-
 BRONZE = "bronze_numbers"
 SILVER = "silver_numbers"
 LAYER_NAMES = {"bronze": BRONZE, "silver": SILVER}
@@ -255,13 +252,21 @@ FROM (VALUES ('dev', 'bronze'), ('dev', 'silver'), ('prod', 'bronze'), ('prod',
 
 
 def numbers_target_isolation(spark: SparkSession, tables_dir: str, storage_base: str | None = None) -> DataFrame:
-    """Refresh dev, then prod, then dev again; report rows and stamp per stored table."""
+    """Refresh dev and prod, then dev again; report rows and stamp per stored table."""
     targets = read_targets(spark, tables_dir)
     base = storage_base or work_folder(spark, "numbers_targets")
     feed = read_feed(spark, tables_dir)
+    dev, prod = find_target(targets, "dev"), find_target(targets, "prod")
     first = DEFAULT_STAMP
-    for name, at in (("dev", first), ("prod", first + timedelta(days=1)), ("dev", first + timedelta(days=2))):
-        refresh_target(spark, feed, find_target(targets, name), base, at)
+    # dev and prod share nothing, so their first refreshes run side by side;
+    # dev's second refresh then replaces its first.
+    run_side_by_side(
+        {
+            "dev": lambda: refresh_target(spark, feed, dev, base, first),
+            "prod": lambda: refresh_target(spark, feed, prod, base, first + timedelta(days=1)),
+        }
+    )
+    refresh_target(spark, feed, dev, base, first + timedelta(days=2))
     located = []
     for name in ("dev", "prod"):
         root = storage_location(base, find_target(targets, name).storage_root)
@@ -296,21 +301,9 @@ def numbers_refresh_all_targets(
     targets = read_targets(spark, tables_dir)
     base = storage_base or work_folder(spark, "numbers_all_targets")
     feed = read_feed(spark, tables_dir)
-
-    def refresh(target: Target) -> None:
-        refresh_target(spark, feed, target, base, at)
-
-    failed = {}
-    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(targets)))) as pool:
-        futures = {pool.submit(refresh, t): t for t in targets}
-        for future in as_completed(futures):
-            exc = future.exception()
-            if exc is not None:
-                name = futures[future].target
-                log.error("target %s: %s", name, exc)
-                failed[name] = exc
-    if failed:
-        raise RuntimeError(f"refresh failed for targets {sorted(failed)}") from next(iter(failed.values()))
+    run_side_by_side(
+        {t.target: (lambda t=t: refresh_target(spark, feed, t, base, at)) for t in targets}, max_parallel
+    )
     counted = []
     for target in targets:
         root = storage_location(base, target.storage_root)
@@ -427,13 +420,16 @@ def table_export_download(
     base = work_folder(spark, "numbers_export")
     stored = refresh_target(spark, read_feed(spark, tables_dir), chosen, base, at)
     export_dir = export_dir or f"{base}/export"
-    exported = []
-    for name, table in stored.items():
+
+    def export(name: str, table: DataFrame) -> tuple[str, str, str, int]:
         path = f"{export_dir.rstrip('/')}/{name}"
         seen = Observation(f"export_{name}")
         writer = table.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt)
         if fmt == "csv":
             writer = writer.option("header", True).option("timestampFormat", EXPORT_TIMESTAMP_FORMAT)
         writer.save(path)
-        exported.append((name, fmt, path, seen.get["rows"]))
+        return name, fmt, path, seen.get["rows"]
+
+    done = run_side_by_side({name: (lambda n=name, t=table: export(n, t)) for name, table in stored.items()})
+    exported = [done[name] for name in stored]
     return spark.createDataFrame(exported, "table_name string, export_format string, export_path string, rows bigint")

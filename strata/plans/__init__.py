@@ -1,5 +1,6 @@
 """Layered refreshes: stored layers, refresh order and deployment targets."""
 
+from strata.plans.concurrent import TasksFailedError, run_side_by_side
 from strata.plans.layers import (
     Layer,
     bronze_ingest,
@@ -13,6 +14,7 @@ from strata.plans.targets import Target, default_target, find_target, load_targe
 
 __all__ = [
     "Layer",
+    "TasksFailedError",
     "Target",
     "bronze_ingest",
     "default_target",
@@ -22,6 +24,7 @@ __all__ = [
     "materialize",
     "read_upstream",
     "refresh_layers",
+    "run_side_by_side",
     "silver_enrich",
     "storage_location",
 ]

@@ -95,3 +95,17 @@ def test_load_targets(spark, small_tables):
     assert find_target(targets, "Dev2").target == "Dev2"
     with pytest.raises(KeyError):
         find_target(targets, "DEV")
+
+
+def test_side_by_side_runs_all_and_reports_failures(spark):
+    from strata.plans import TasksFailedError, run_side_by_side
+
+    done = run_side_by_side({"a": lambda: spark.range(5).count(), "b": lambda: spark.range(7).count()})
+    assert done == {"a": 5, "b": 7}
+
+    def fails():
+        raise ValueError("made-up failure")
+
+    with pytest.raises(TasksFailedError) as info:
+        run_side_by_side({"ok": lambda: spark.range(3).count(), "bad": fails})
+    assert set(info.value.failures) == {"bad"}
