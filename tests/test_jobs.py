@@ -4,7 +4,7 @@ import pytest
 
 from strata.jobs import numbers, people, people_text, tables
 from tests.conftest import duck_for
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, multiset
 
 JOBS_WITH_SQL = [
     (numbers.stamped_id_job, numbers.STAMPED_IDS_SQL),
@@ -128,3 +128,18 @@ def test_export_round_trips_rows(spark, small_tables):
     rows = numbers.table_export_download(spark, small_tables).collect()
     feed_rows = spark.read.parquet(f"{small_tables}/number_feed.parquet").count()
     assert {r.table_name: r.rows for r in rows} == {"bronze_numbers": feed_rows, "silver_numbers": feed_rows}
+    con = duck_for(small_tables)
+    expected = {"bronze_numbers": numbers.FEED_BRONZE_SQL, "silver_numbers": numbers.FEED_SILVER_SQL}
+    for row in rows:
+        want = con.sql(expected[row.table_name])
+        schema = ", ".join(
+            f"{c} {'bigint' if c in ('id', 'double_id') else 'timestamp' if c.endswith('_at') or c == 'ts' else 'string'}"
+            for c in want.columns
+        )
+        back = (
+            spark.read.option("header", True)
+            .option("timestampFormat", numbers.EXPORT_TIMESTAMP_FORMAT)
+            .schema(schema)
+            .csv(row.export_path)
+        )
+        assert multiset(back.collect()) == multiset(want.fetchall())
