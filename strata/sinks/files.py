@@ -13,7 +13,7 @@ from __future__ import annotations
 import logging
 import posixpath
 from collections.abc import Sequence
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame
 
@@ -25,12 +25,16 @@ _MISSING_SOURCE = "DATA_SOURCE_NOT_FOUND"
 
 
 def _normalized(path: str) -> str:
-    """``scheme://authority/path`` with a normalized path, for prefix tests."""
+    """``scheme://authority/path`` with a normalized, decoded path, for prefix tests.
+
+    ``inputFiles()`` returns percent-encoded URIs, while a target is usually
+    a plain path, so both are decoded before they are compared.
+    """
     parts = urlsplit(path)
-    scheme = parts.scheme or "file"
-    if len(scheme) == 1:  # a Windows drive letter, not a scheme
-        scheme, parts = "file", urlsplit("file:///" + path)
-    body = parts.path if parts.scheme else posixpath.abspath(path)
+    if parts.scheme:
+        scheme, body = parts.scheme, unquote(parts.path)
+    else:
+        scheme, body = "file", posixpath.abspath(path)
     body = posixpath.normpath(body) if body else "/"
     return f"{scheme}://{parts.netloc}{body.rstrip('/') or '/'}"
 

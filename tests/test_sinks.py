@@ -42,6 +42,15 @@ def test_self_overwrite_refused_and_data_intact(spark, scratch):
     assert parquet_scan(spark, path).count() == 10
 
 
+def test_self_overwrite_guard_decodes_paths(spark, scratch):
+    path = f"{scratch}/with space/t"
+    parquet_overwrite(spark.range(4), path)
+    with pytest.raises(SelfOverwriteError):
+        parquet_overwrite(parquet_scan(spark, path), path)
+    parquet_overwrite(parquet_scan(spark, path), f"{scratch}/with space/t2")
+    assert parquet_scan(spark, path).count() == 4
+
+
 def test_missing_format_raises_or_falls_back(spark, scratch):
     df = spark.range(3)
     with pytest.raises(FormatUnavailableError):
