@@ -405,6 +405,7 @@ def table_export_download(
     export_dir: str | None = None,
     at: datetime | None = DEFAULT_STAMP,
     fmt: str = "csv",
+    storage_base: str | None = None,
 ) -> DataFrame:
     """Refresh the default target and extract its stored layers to files.
 
@@ -417,7 +418,7 @@ def table_export_download(
     """
     targets = read_targets(spark, tables_dir)
     chosen = default_target(targets)
-    base = work_folder(spark, "numbers_export")
+    base = storage_base or work_folder(spark, "numbers_export")
     stored = refresh_target(spark, read_feed(spark, tables_dir), chosen, base, at)
     export_dir = export_dir or f"{base}/export"
 

@@ -70,6 +70,7 @@ def people_age_report(
     fmt: str = "delta",
     fallback: str | None = "parquet",
     display: Callable[[DataFrame], None] | None = _show,
+    folder: str | None = None,
 ) -> DataFrame:
     """The analysis job end to end; returns the count of people per age group.
 
@@ -79,7 +80,7 @@ def people_age_report(
     and counts each label over the stored rows.  The count reads only the
     ``age_group`` column of the stored Parquet.
     """
-    folder = work_folder(spark, "people_age_report")
+    folder = folder or work_folder(spark, "people_age_report")
     labelled = label_age_groups(read_people(spark, tables_dir))
     parquet_path = f"{folder}/people_age_groups"
     parquet_overwrite(labelled, parquet_path)
@@ -96,18 +97,22 @@ SELECT name, age, role, CASE WHEN age < 30 THEN 'Young' ELSE 'Experienced' END A
 """
 
 
-def people_age_groups_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+def people_age_groups_parquet(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """The labelled people rows after a Parquet overwrite and a fresh read."""
-    path = f"{work_folder(spark, 'people_age_groups')}/people_age_groups"
+    path = path or f"{work_folder(spark, 'people_age_groups')}/people_age_groups"
     parquet_overwrite(label_age_groups(read_people(spark, tables_dir)), path)
     return parquet_scan(spark, path)
 
 
 def people_age_groups_table(
-    spark: SparkSession, tables_dir: str, fmt: str = "delta", fallback: str | None = "parquet"
+    spark: SparkSession,
+    tables_dir: str,
+    fmt: str = "delta",
+    fallback: str | None = "parquet",
+    path: str | None = None,
 ) -> DataFrame:
     """The labelled people rows after a table overwrite, read back in the format used."""
-    path = f"{work_folder(spark, 'people_age_groups_table')}/people_age_groups"
+    path = path or f"{work_folder(spark, 'people_age_groups_table')}/people_age_groups"
     used = table_overwrite(label_age_groups(read_people(spark, tables_dir)), path, fmt, fallback)
     return table_scan(spark, path, used)
 

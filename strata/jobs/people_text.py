@@ -69,19 +69,19 @@ def load_people_lines(spark: SparkSession, tables_dir: str, folder: str | None =
     return load_landed_text(lines, folder, PEOPLE_INT_FIELDS, PEOPLE_LINE_HEADER)
 
 
-def people_text_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def people_text_load(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The valid landed people lines, typed, each distinct line once."""
-    return load_people_lines(spark, tables_dir)[0]
+    return load_people_lines(spark, tables_dir, folder)[0]
 
 
-def people_text_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+def people_text_rejects(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The quarantine: distinct landed lines whose age is not a valid INT, as raw text."""
-    return load_people_lines(spark, tables_dir)[1]
+    return load_people_lines(spark, tables_dir, folder)[1]
 
 
-def people_text_age_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def people_text_age_report(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Age-group counts over the typed load; rejected lines are not counted."""
-    load, _ = load_people_lines(spark, tables_dir)
+    load, _ = load_people_lines(spark, tables_dir, folder)
     return bucket_counts(load, "age", AGE_THRESHOLD, YOUNG, EXPERIENCED, out="age_group")
 
 

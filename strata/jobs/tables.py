@@ -147,9 +147,9 @@ def orders_column_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 PART_SMALL_OVERWRITE_SQL = "SELECT * FROM part WHERE p_size < 30"
 
 
-def part_small_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+def part_small_overwrite(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Store all parts, overwrite the folder with the small ones, read it back."""
-    path = f"{work_folder(spark, 'part_overwrite')}/part"
+    path = path or f"{work_folder(spark, 'part_overwrite')}/part"
     part = read_table(spark, tables_dir, "part")
     parquet_overwrite(part, path)
     parquet_overwrite(part.where(F.col("p_size") < BAND_THRESHOLD), path)
@@ -160,10 +160,14 @@ CUSTOMER_TABLE_OVERWRITE_SQL = "SELECT * FROM customer WHERE c_nationkey < 10"
 
 
 def customer_table_overwrite(
-    spark: SparkSession, tables_dir: str, fmt: str = "delta", fallback: str | None = "parquet"
+    spark: SparkSession,
+    tables_dir: str,
+    fmt: str = "delta",
+    fallback: str | None = "parquet",
+    path: str | None = None,
 ) -> DataFrame:
     """Store customers as a table, replace them with nations below 10, read back."""
-    path = f"{work_folder(spark, 'customer_table')}/customer"
+    path = path or f"{work_folder(spark, 'customer_table')}/customer"
     customer = read_table(spark, tables_dir, "customer")
     used = table_overwrite(customer, path, fmt, fallback)
     table_overwrite(customer.where(F.col("c_nationkey") < 10), path, used)
@@ -174,10 +178,14 @@ SUPPLIER_TABLE_SCAN_SQL = "SELECT * FROM supplier"
 
 
 def supplier_table_scan(
-    spark: SparkSession, tables_dir: str, fmt: str = "delta", fallback: str | None = "parquet"
+    spark: SparkSession,
+    tables_dir: str,
+    fmt: str = "delta",
+    fallback: str | None = "parquet",
+    path: str | None = None,
 ) -> DataFrame:
     """Store suppliers as a table and read its latest state in the format used."""
-    path = f"{work_folder(spark, 'supplier_table')}/supplier"
+    path = path or f"{work_folder(spark, 'supplier_table')}/supplier"
     used = table_overwrite(read_table(spark, tables_dir, "supplier"), path, fmt, fallback)
     return table_scan(spark, path, used)
 
