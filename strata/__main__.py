@@ -22,13 +22,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result here as Parquet instead of showing it")
     parser.add_argument("--show", type=int, default=20, help="rows to show (default 20)")
     parser.add_argument("--master", help="Spark master for a local run, e.g. local[8]")
+    parser.add_argument("--cluster", action="store_true", help="add the large-cluster session settings")
     args = parser.parse_args(argv)
 
     module_name, _, function_name = args.job.rpartition(".")
     if not module_name:
         parser.error("name the job as <module>.<function>")
     job = getattr(importlib.import_module(f"strata.jobs.{module_name}"), function_name)
-    spark = build_session(f"strata {args.job}", args.master)
+    spark = build_session(f"strata {args.job}", args.master, cluster=args.cluster)
     result = job(spark, args.tables)
     if args.out:
         from strata.sinks import parquet_overwrite

@@ -18,15 +18,38 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(app: str = "strata", master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
+# Extra settings for large clusters.  Shuffles start with many partitions and
+# adaptive execution coalesces them towards the advisory size, so one setting
+# serves small and very large inputs; scans split files into 256 MB ranges;
+# streaming state lives in RocksDB on local disk, not in executor memory.
+CLUSTER_DEFAULTS = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def build_session(
+    app: str = "strata",
+    master: str | None = None,
+    conf: dict[str, str] | None = None,
+    cluster: bool = False,
+) -> SparkSession:
     """A session with adaptive execution, UTC and ANSI arithmetic.
 
-    ``master`` is only for local runs; on a cluster leave it to the launcher.
+    ``master`` is only for local runs; on a cluster leave it to the launcher
+    and pass ``cluster=True`` to add :data:`CLUSTER_DEFAULTS`.  The caller's
+    ``conf`` wins over both sets of defaults.
     """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
-    for key, value in {**SESSION_DEFAULTS, **(conf or {})}.items():
+    settings = {**SESSION_DEFAULTS, **(CLUSTER_DEFAULTS if cluster else {}), **(conf or {})}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
