@@ -6,7 +6,7 @@ code generation; none evaluates Python per row.
 
 from strata.functions.numbers import scaled
 from strata.functions.stamps import stamp_value
-from strata.functions.text import ascii_blank_trim, int_text_is_valid, int_text_value
+from strata.functions.text import ascii_blank_trim, int_text_is_valid, int_text_value, name_key
 from strata.functions.thresholds import below_threshold, threshold_label
 
 __all__ = [
@@ -14,6 +14,7 @@ __all__ = [
     "below_threshold",
     "int_text_is_valid",
     "int_text_value",
+    "name_key",
     "scaled",
     "stamp_value",
     "threshold_label",

@@ -10,8 +10,12 @@ coerced.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Characters stripped from both ends of a landed field: space and tab only.
 ASCII_BLANKS = " \t"
@@ -41,3 +45,27 @@ def int_text_is_valid(col: str | Column, type_name: str = "int") -> Column:
     trimmed = ascii_blank_trim(c)
     return c.isNull() | (trimmed == F.lit("")) | int_text_value(c, type_name).isNotNull()
 
+
+
+# Characters stripped from both ends of a name before it is compared.
+NAME_BLANKS = " \t\r\n"
+
+
+def _name_key_values(names: pd.Series) -> pd.Series:
+    return names.map(lambda s: unicodedata.normalize("NFC", s.strip(NAME_BLANKS)).lower(), na_action="ignore")
+
+
+_name_key_udf = F.pandas_udf(_name_key_values, StringType())
+
+
+def name_key(col: str | Column) -> Column:
+    """A comparison key for names: blanks trimmed, Unicode NFC, lower case.
+
+    Spellings of one name that differ only in case, surrounding blanks, or
+    composed versus decomposed accents share a key.  Spark has no Unicode
+    normalization of its own, so this is a vectorized (Arrow-batched) Python
+    function; apply it after reducing to distinct names, so it runs once per
+    spelling rather than once per row.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return _name_key_udf(c)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from strata.functions import name_key
 from strata.jobs.stamps import DEFAULT_STAMP
 from strata.operators import (
     bucket_by_threshold,
@@ -175,6 +176,32 @@ def name_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_by(read_people(spark, tables_dir), "name")
 
 
+NAME_SPELLING_VARIANTS_SQL = """
+WITH per_name AS (SELECT name, count(*) AS c FROM people WHERE name IS NOT NULL GROUP BY name)
+SELECT lower(nfc_normalize(trim(name, ' ' || chr(9) || chr(13) || chr(10)))) AS name_key,
+       count(*) AS spellings, sum(c) AS rows
+FROM per_name GROUP BY 1 HAVING count(*) > 1
+"""
+
+
+def name_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names entered under several spellings of one person, with their rows.
+
+    Spellings that differ only in case, surrounding blanks or composed
+    versus decomposed accents share a key (:func:`strata.functions.name_key`).
+    Per key with more than one spelling: the spellings and the rows they
+    hold.  People are first counted per raw name -- a partial aggregate, so
+    a name holding a large share of the rows costs one row per task -- and
+    only those distinct names reach the Python key function.
+    """
+    per_name = count_by(read_people(spark, tables_dir).select("name").where(F.col("name").isNotNull()), "name")
+    keyed = per_name.select(name_key("name").alias("name_key"), "count")
+    variants = keyed.groupBy("name_key").agg(
+        F.count(F.lit(1)).alias("spellings"), F.sum("count").cast("bigint").alias("rows")
+    )
+    return variants.where(F.col("spellings") > 1)
+
+
 AGE_COUNTS_SQL = "SELECT age, count(*) AS count FROM people GROUP BY age"
 
 

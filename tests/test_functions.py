@@ -3,7 +3,15 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql.types import IntegerType, LongType
 
-from strata.functions import below_threshold, int_text_is_valid, int_text_value, scaled, stamp_value, threshold_label
+from strata.functions import (
+    below_threshold,
+    int_text_is_valid,
+    int_text_value,
+    name_key,
+    scaled,
+    stamp_value,
+    threshold_label,
+)
 from strata.functions.numbers import safe_input_range
 
 
@@ -92,3 +100,12 @@ def test_int_text_rule(spark):
         assert row.age == text
         assert row.ok is ok, text
         assert row.v == value, text
+
+
+def test_name_key_groups_spelling_variants(spark):
+    # Made-up spellings of one name: case, blanks, composed and decomposed accents.
+    names = ["Zoë Ames", "zoë ames", "  Zoë Ames\t", "Zoë Ames", "ZOË AMES", "Zoe Ames", None]
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    keys = [r.k for r in df.select(name_key("name").alias("k")).collect()]
+    assert keys[:5] == ["zoë ames"] * 5
+    assert keys[5] == "zoe ames" and keys[6] is None

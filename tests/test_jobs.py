@@ -30,6 +30,7 @@ JOBS_WITH_SQL = [
     (people.age_group_by_role, people.AGE_GROUP_BY_ROLE_SQL),
     (people.name_counts, people.NAME_COUNTS_SQL),
     (people.age_counts, people.AGE_COUNTS_SQL),
+    (people.name_spelling_variants, people.NAME_SPELLING_VARIANTS_SQL),
     (people.age_threshold_sweep, people.AGE_THRESHOLD_SWEEP_SQL),
     (people.people_layer_refresh, people.PEOPLE_SILVER_SQL),
     (people_text.people_text_load, people_text.PEOPLE_TEXT_LOAD_SQL),
@@ -66,6 +67,7 @@ def test_job_matches_sql(spark, small_tables, job, sql):
 ODD_JOBS = [
     (people.people_age_report, people.AGE_GROUP_COUNTS_SQL),
     (people.name_counts, people.NAME_COUNTS_SQL),
+    (people.name_spelling_variants, people.NAME_SPELLING_VARIANTS_SQL),
     (people.age_threshold_sweep, people.AGE_THRESHOLD_SWEEP_SQL),
     (people.people_preview, people.PEOPLE_PREVIEW_SQL),
     (people_text.people_text_load, people_text.PEOPLE_TEXT_LOAD_SQL),
