@@ -287,7 +287,7 @@ def numbers_refresh_all_targets(
     tables_dir: str,
     at: datetime | None = DEFAULT_STAMP,
     storage_base: str | None = None,
-    max_parallel: int = 4,
+    max_parallel: int = 8,
 ) -> DataFrame:
     """Refresh every target's layers in its own storage; report rows per table.
 
