@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import int_text_is_valid, int_text_value
+from strata.sinks import parquet_overwrite
+from strata.sources import parquet_scan
 
 LINE_STATUS = "line_status"
 VALID = "valid"
@@ -23,12 +25,8 @@ REJECTED = "rejected"
 _TYPED_PREFIX = "typed__"
 
 
-def is_header_line(header: Mapping[str, str]):
+def is_header_line(header: Mapping[str, str]) -> Column:
     """True where every field of ``header`` equals its text (NULL-safe)."""
-    return _is_header(header)
-
-
-def _is_header(header: Mapping[str, str]):
     cond = F.lit(True)
     for field, text in header.items():
         cond = cond & F.col(field).eqNullSafe(F.lit(text))
@@ -56,7 +54,7 @@ def split_landed_lines(
     (a default name, say) still spreads over all partitions.
     """
     if header:
-        lines = lines.where(~_is_header(header))
+        lines = lines.where(~is_header_line(header))
     if dedupe:
         lines = lines.dropDuplicates()
     valid = F.lit(True)
@@ -93,9 +91,6 @@ def load_landed_text(
     never recompute the classification and partition pruning reads only the
     status they need.
     """
-    from strata.sinks import parquet_overwrite
-    from strata.sources import parquet_scan
-
     raw_columns = list(lines.columns)
     classified = split_landed_lines(lines, int_fields, header)
     parquet_overwrite(classified, folder, partition_by=[LINE_STATUS])
@@ -118,7 +113,7 @@ def landed_file_summary(
     partitions), then files, each partial before its shuffle.
     """
     per_line = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("copies"))
-    is_header = _is_header(header) if header else F.lit(False)
+    is_header = is_header_line(header) if header else F.lit(False)
     valid = F.lit(True)
     for field, type_name in int_fields.items():
         valid = valid & int_text_is_valid(field, type_name)
