@@ -9,6 +9,8 @@ from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from strata.functions import stamp_value
+
 # Rows per partition aimed at when a generated sequence picks its own
 # partition count: large enough that task overhead is negligible, small
 # enough that one partition of a bigint id and a stamp stays well under a
@@ -46,9 +48,9 @@ def stamped_sequence(
     spark: SparkSession, start: int, end: int, at: datetime | None = None, out: str = "ts"
 ) -> DataFrame:
     """Ids [start, end) that all carry one stamp, as ``(id, ts)``."""
-    from strata.operators import stamp_rows
-
-    return stamp_rows(range_source(spark, start, end).toDF("id"), out, at)
+    if out.lower() == "id":
+        raise ValueError("the stamp cannot be named id")
+    return range_source(spark, start, end).select("id", stamp_value(at).alias(out))
 
 
 def inline_rows(spark: SparkSession, rows: Iterable[tuple] | RDD, schema: StructType) -> DataFrame:
