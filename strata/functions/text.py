@@ -51,13 +51,6 @@ def int_text_is_valid(col: str | Column, type_name: str = "int") -> Column:
 NAME_BLANKS = " \t\r\n"
 
 
-def _name_key_values(names: pd.Series) -> pd.Series:
-    return names.map(lambda s: unicodedata.normalize("NFC", s.strip(NAME_BLANKS)).lower(), na_action="ignore")
-
-
-_name_key_udf = F.pandas_udf(_name_key_values, StringType())
-
-
 def name_key(col: str | Column) -> Column:
     """A comparison key for names: blanks trimmed, Unicode NFC, lower case.
 
@@ -67,5 +60,12 @@ def name_key(col: str | Column) -> Column:
     function; apply it after reducing to distinct names, so it runs once per
     spelling rather than once per row.
     """
+    blanks = NAME_BLANKS
+
+    # Defined here so that it is shipped to the executors by value: the
+    # Python workers need only the standard library, not this package.
+    def keys(names: pd.Series) -> pd.Series:
+        return names.map(lambda s: unicodedata.normalize("NFC", s.strip(blanks)).lower(), na_action="ignore")
+
     c = F.col(col) if isinstance(col, str) else col
-    return _name_key_udf(c)
+    return F.pandas_udf(keys, StringType())(c)
