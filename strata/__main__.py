@@ -11,20 +11,46 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
+
+from pyspark.sql import DataFrame
 
 from strata.session import build_session
 from strata.sinks import parquet_overwrite
 
 
+JOB_MODULES = ("people", "people_text", "numbers", "tables")
+
+
+def list_jobs() -> list[str]:
+    """``<module>.<function>`` for every job: (spark, tables_dir, ...) -> DataFrame."""
+    found = []
+    for module_name in JOB_MODULES:
+        module = importlib.import_module(f"strata.jobs.{module_name}")
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            sig = inspect.signature(fn)
+            takes_tables = list(sig.parameters)[:2] == ["spark", "tables_dir"]
+            gives_frame = sig.return_annotation in ("DataFrame", DataFrame)
+            if fn.__module__ == module.__name__ and not name.startswith("_") and takes_tables and gives_frame:
+                found.append(f"{module_name}.{name}")
+    return found
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m strata", description=__doc__.split("\n\n")[0])
-    parser.add_argument("job", help="<module>.<function> under strata.jobs, e.g. people.people_age_report")
-    parser.add_argument("--tables", required=True, help="folder holding one <name>.parquet per input table")
+    parser.add_argument("job", nargs="?", help="<module>.<function> under strata.jobs, e.g. people.people_age_report")
+    parser.add_argument("--tables", help="folder holding one <name>.parquet per input table")
+    parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--out", help="write the result here as Parquet instead of showing it")
     parser.add_argument("--show", type=int, default=20, help="rows to show (default 20)")
     parser.add_argument("--master", help="Spark master for a local run, e.g. local[8]")
     parser.add_argument("--cluster", action="store_true", help="add the large-cluster session settings")
     args = parser.parse_args(argv)
+    if args.list:
+        print("\n".join(list_jobs()))
+        return
+    if not args.job or not args.tables:
+        parser.error("name a job and --tables")
 
     module_name, _, function_name = args.job.rpartition(".")
     if not module_name:

@@ -19,3 +19,10 @@ def test_cli_shows_a_job_result(spark, small_tables, capsys):
 def test_cli_needs_a_module(small_tables):
     with pytest.raises(SystemExit):
         main(["lineitem_quantity_bands", "--tables", small_tables])
+
+
+def test_cli_lists_jobs(capsys):
+    main(["--list"])
+    listed = capsys.readouterr().out.split()
+    assert "people.people_age_report" in listed and "numbers.numbers_layer_refresh" in listed
+    assert "numbers.read_targets" not in listed and "people_text.load_people_lines" not in listed
