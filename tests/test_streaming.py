@@ -100,3 +100,19 @@ def test_people_lines_stream_matches_batch_rules(spark, scratch, window):
     load, rejects = read_checked_lines(spark, path, PEOPLE_LINE_COLUMNS, PEOPLE_INT_FIELDS)
     assert load.count() == 3 and rejects.count() == 1
     assert load.where(F.col("name") == "Ann").count() == 1
+
+
+def test_bronze_stream_on_a_schedule(spark, scratch):
+    landing, root = f"{scratch}/landing", f"{scratch}/root"
+    schema = spark.createDataFrame([], FEED_SCHEMA).schema
+    _land(spark, [(1, "a"), (2, "b")], landing)
+    query = bronze_stream(spark, landing, schema, root, "bronze", processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        _land(spark, [(3, "c")], landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    stored = spark.read.parquet(layer_path(root, "bronze"))
+    assert sorted(r.id for r in stored.collect()) == [1, 2, 3]
+    assert stored.where(F.col("ts").isNull()).count() == 0
