@@ -1,11 +1,11 @@
-"""Strict typing of integers landed as text.
+"""Text functions: strict typing of integers landed as text, and name keys.
 
 A landed integer field is accepted when, after removing leading and trailing
 ASCII spaces and tabs, it is empty (the value is NULL) or an optional ``+`` or
 ``-`` followed by ASCII digits whose value fits the target type.  Everything
 else -- decimals, exponents, hex, words, non-ASCII digits, other blanks such
 as a non-breaking space, values out of range -- is rejected rather than
-coerced.
+coerced.  A name key folds spellings of one name together for comparison.
 """
 
 from __future__ import annotations
@@ -46,7 +46,6 @@ def int_text_is_valid(col: str | Column, type_name: str = "int") -> Column:
     return c.isNull() | (trimmed == F.lit("")) | int_text_value(c, type_name).isNotNull()
 
 
-
 # Characters stripped from both ends of a name before it is compared.
 NAME_BLANKS = " \t\r\n"
 

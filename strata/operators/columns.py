@@ -35,8 +35,8 @@ def derive_column(df: DataFrame, out: str, expr: Column, replace: bool = False)
     taken = [c for c in df.columns if c.lower() == out.lower()]
     if taken and not replace:
         raise ColumnExistsError(f"column {taken[0]!r} already exists; pass replace=True to replace it with {out!r}")
-    if taken and taken[0] != out:
-        df = df.drop(taken[0])
+    # withColumn replaces a same-named column in place, under the new name,
+    # and evaluates expr against the old one, so expr may read it.
     return df.withColumn(out, expr)
 
 

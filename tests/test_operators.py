@@ -50,6 +50,13 @@ def test_derive_refuses_existing_name_unless_replace(spark, name):
     assert {r[name] for r in replaced.collect()} == {7}
 
 
+def test_replacing_a_column_may_read_it(spark):
+    df = spark.createDataFrame([(1, 10)], "id int, ts int")
+    out = derive_column(df, "TS", F.col("ts") + 1, replace=True)
+    assert out.columns == ["id", "TS"]
+    assert [tuple(r) for r in out.collect()] == [(1, 11)]
+
+
 def test_count_by_null_key_and_empty(spark):
     df = spark.createDataFrame([("a",), (None,), (None,)], "k string")
     assert sorted(map(tuple, count_by(df, "k").collect()), key=repr) == sorted([("a", 1), (None, 2)], key=repr)
