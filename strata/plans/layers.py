@@ -10,13 +10,14 @@ lost executor re-runs only the current layer's tasks.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.errors import LayerFailedError
+from strata.errors import InvalidNameError, LayerFailedError
 from strata.operators import stamp_rows
 from strata.sinks import parquet_overwrite, table_overwrite
 from strata.sources import parquet_scan, table_scan
@@ -31,7 +32,13 @@ class Layer:
     partition_by: tuple[str, ...] = ()
 
 
+_LAYER_NAME = re.compile(r"[A-Za-z0-9_][A-Za-z0-9_-]*")
+
+
 def layer_path(root: str, name: str) -> str:
+    """Folder of layer ``name`` under ``root``; the name must be a plain folder name."""
+    if not _LAYER_NAME.fullmatch(name):
+        raise InvalidNameError(f"layer name {name!r} may only contain letters, digits, _ and -")
     return f"{root.rstrip('/')}/{name}"
 
 

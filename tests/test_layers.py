@@ -109,3 +109,11 @@ def test_side_by_side_runs_all_and_reports_failures(spark):
     with pytest.raises(TasksFailedError) as info:
         run_side_by_side({"ok": lambda: spark.range(3).count(), "bad": fails})
     assert set(info.value.failures) == {"bad"}
+
+
+@pytest.mark.parametrize("name", ["../outside", "a/b", "", ".hidden"])
+def test_layer_names_stay_inside_the_root(scratch, name):
+    from strata.errors import InvalidNameError
+
+    with pytest.raises(InvalidNameError):
+        layer_path(scratch, name)
