@@ -86,10 +86,10 @@ def people_age_report(
     parquet_path = f"{folder}/people_age_groups"
     parquet_overwrite(labelled, parquet_path)
     stored = parquet_scan(spark, parquet_path)
-    table_path_ = f"{folder}/people_age_groups_table"
-    used = table_overwrite(stored, table_path_, fmt, fallback)
+    table_location = f"{folder}/people_age_groups_table"
+    used = table_overwrite(stored, table_location, fmt, fallback)
     if display is not None:
-        display(preview(table_scan(spark, table_path_, used)))
+        display(preview(table_scan(spark, table_location, used)))
     return count_by(stored.select("age_group"), "age_group")
 
 
