@@ -202,6 +202,50 @@ def numbers_layer_refresh(
     return refresh_target(spark, read_feed(spark, tables_dir), chosen, base, at)[SILVER]
 
 
+UNIQUE = "silver_numbers_unique"
+
+
+def unique_deliveries(silver: DataFrame) -> DataFrame:
+    """One row per delivery: rows equal in all but ``landed_at`` collapse.
+
+    A replayed file or a double delivery lands the same row again; here it
+    counts once, with the first landing time and the number of landings.
+    The aggregate runs partially before its shuffle, so a row landed many
+    times sends one partial row per task.
+    """
+    return silver.groupBy("id", "source", "emitted_at", "file_name", "ts", "double_id").agg(
+        F.min("landed_at").alias("first_landed_at"), F.count(F.lit(1)).alias("landings")
+    ).select("id", "source", "emitted_at", "file_name", "first_landed_at", "landings", "ts", "double_id")
+
+
+UNIQUE_SILVER_SQL = f"""
+SELECT id, source, emitted_at, file_name, min(landed_at) AS first_landed_at, count(*) AS landings,
+       {_STAMP_SQL} AS ts, id * 2 AS double_id
+FROM number_feed GROUP BY id, source, emitted_at, file_name
+"""
+
+
+def numbers_silver_unique(
+    spark: SparkSession,
+    tables_dir: str,
+    at: datetime | None = DEFAULT_STAMP,
+    target: str | None = None,
+    storage_base: str | None = None,
+) -> DataFrame:
+    """Refresh a target's layers plus a de-duplicated silver; return it as stored.
+
+    Bronze and silver keep every landed row, as landed.  This third layer,
+    built from stored silver, holds each delivery once, for readers that
+    must not count replays twice.
+    """
+    targets = read_targets(spark, tables_dir)
+    chosen = find_target(targets, target) if target else default_target(targets)
+    base = storage_base or work_folder(spark, "numbers_unique")
+    root = storage_location(base, chosen.storage_root)
+    layers = number_layers(at) + [Layer(UNIQUE, unique_deliveries)]
+    return refresh_layers(spark, read_feed(spark, tables_dir), layers, root)[UNIQUE]
+
+
 def numbers_bronze_layer(
     spark: SparkSession, tables_dir: str, at: datetime | None = DEFAULT_STAMP, root: str | None = None
 ) -> DataFrame:
