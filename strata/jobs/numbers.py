@@ -50,10 +50,12 @@ def number_layers(at: datetime | None) -> list[Layer]:
 
 
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number feed: every landed source row, replays and repeats included."""
     return read_table(spark, tables_dir, "number_feed")
 
 
 def read_targets(spark: SparkSession, tables_dir: str) -> list[Target]:
+    """The deployment targets, as configuration values."""
     return load_targets(read_table(spark, tables_dir, "targets"))
 
 
