@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 from datetime import date, datetime, timezone
 from decimal import Decimal
@@ -36,3 +38,11 @@ def assert_same_rows(df, con, sql):
     got, want = multiset(df.collect()), multiset(rel.fetchall())
     assert len(got) == len(want)
     assert got == want
+
+
+def physical_plan(df) -> str:
+    """The physical plan as ``DataFrame.explain()`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()

@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from strata.errors import ColumnExistsError
+from tests.helpers import physical_plan
 from strata.operators import (
     bucket_by_threshold,
     bucket_counts,
@@ -67,7 +68,7 @@ def test_count_by_null_key_and_empty(spark):
 
 def test_bucket_counts_reads_one_column(spark, small_tables):
     lineitem = spark.read.parquet(f"{small_tables}/lineitem.parquet")
-    plan = bucket_counts(lineitem, "l_quantity", 30, "small", "large")._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(bucket_counts(lineitem, "l_quantity", 30, "small", "large"))
     assert "ReadSchema: struct<l_quantity:double>" in plan
 
 

@@ -3,10 +3,7 @@
 import pytest
 
 from strata.jobs import people, tables
-
-
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+from tests.helpers import physical_plan as _plan
 
 
 def test_flagship_has_one_shuffle_and_prunes(spark, small_tables):
