@@ -26,7 +26,7 @@ from strata.operators import (
     stamp_rows,
     threshold_sweep,
 )
-from strata.plans import Layer, refresh_layers
+from strata.plans import Layer, refresh_layers, run_side_by_side
 from strata.session import work_folder
 from strata.sinks import parquet_overwrite, table_overwrite
 from strata.sources import parquet_scan, read_declared, table_path, table_scan
@@ -76,18 +76,23 @@ def people_age_report(
     """The analysis job end to end; returns the count of people per age group.
 
     Labels every person, overwrites a Parquet folder with the labelled rows
-    and reads it back, overwrites a ``fmt`` table with them (or ``fallback``
-    when that format is not installed) and reads it back, shows a preview,
-    and counts each label over the stored rows.  The count reads only the
-    ``age_group`` column of the stored Parquet.
+    and a ``fmt`` table with the same rows (or ``fallback`` when that format
+    is not installed) -- the two writes are independent and run side by
+    side -- reads both back, shows a preview of the table, and counts each
+    label over the stored Parquet, reading only its ``age_group`` column.
     """
     folder = folder or work_folder(spark, "people_age_report")
     labelled = label_age_groups(read_people(spark, tables_dir))
     parquet_path = f"{folder}/people_age_groups"
-    parquet_overwrite(labelled, parquet_path)
-    stored = parquet_scan(spark, parquet_path)
     table_location = f"{folder}/people_age_groups_table"
-    used = table_overwrite(stored, table_location, fmt, fallback)
+    written = run_side_by_side(
+        {
+            "parquet": lambda: parquet_overwrite(labelled, parquet_path),
+            "table": lambda: table_overwrite(labelled, table_location, fmt, fallback),
+        }
+    )
+    used = written["table"]
+    stored = parquet_scan(spark, parquet_path)
     if display is not None:
         display(preview(table_scan(spark, table_location, used)))
     return count_by(stored.select("age_group"), "age_group")

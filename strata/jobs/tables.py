@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.jobs.stamps import DEFAULT_STAMP
 from strata.operators import bucket_counts, count_by, preview, rename_columns, scale_column, stamp_rows
-from strata.plans import Layer, materialize, read_upstream, refresh_layers
+from strata.plans import Layer, materialize, read_upstream, refresh_layers, run_side_by_side
 from strata.plans.layers import bronze_ingest, silver_enrich
 from strata.session import work_folder
 from strata.sinks import parquet_overwrite, publish_tables, table_overwrite
@@ -196,8 +196,9 @@ CUSTOMER_UPSTREAM_SQL = "SELECT * FROM customer"
 def customer_upstream_read(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Store customer and supplier under one root; read customer back by name."""
     root = root or work_folder(spark, "upstream")
-    for name in ("customer", "supplier"):
-        materialize(read_table(spark, tables_dir, name), root, name)
+    run_side_by_side(
+        {name: (lambda n=name: materialize(read_table(spark, tables_dir, n), root, n)) for name in ("customer", "supplier")}
+    )
     return read_upstream(spark, root, "customer")
 
 
