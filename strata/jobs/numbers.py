@@ -341,7 +341,8 @@ def numbers_refresh_all_targets(
     once, each from its own driver thread (Spark schedules the concurrent
     jobs side by side); within a target the layers stay in order.  A failing
     layer stops that target's later layers; the other targets are still
-    refreshed, and the job then raises naming every failed target.  Row
+    refreshed, and the job then raises: the one failure as it was, or
+    several as :class:`~strata.plans.TasksFailedError` keyed by target.  Row
     counts are read back from the stored Parquet footers.
     """
     targets = read_targets(spark, tables_dir)

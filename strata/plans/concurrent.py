@@ -25,8 +25,9 @@ def run_side_by_side(tasks: Mapping[str, Callable[[], T]], max_parallel: int = 4
 
     Spark schedules jobs submitted from different threads of one session
     concurrently, so small jobs fill the cluster together instead of one
-    after another.  Every task runs to its end even when another fails; the
-    failures are then raised together as :class:`TasksFailedError`.
+    after another.  Every task runs to its end even when another fails.  A
+    single failure is then raised unchanged, so callers can catch its own
+    type; several are raised together as :class:`TasksFailedError`.
     """
     results: dict[str, T] = {}
     failures: dict[str, BaseException] = {}
@@ -41,6 +42,8 @@ def run_side_by_side(tasks: Mapping[str, Callable[[], T]], max_parallel: int = 4
             else:
                 log.error("%s failed: %s", name, exc)
                 failures[name] = exc
+    if len(failures) == 1:
+        raise next(iter(failures.values()))
     if failures:
         raise TasksFailedError(failures) from next(iter(failures.values()))
     return results

@@ -147,3 +147,20 @@ def test_export_round_trips_rows(spark, small_tables):
             .csv(row.export_path)
         )
         assert multiset(back.collect()) == multiset(want.fetchall())
+
+
+def test_table_jobs_fail_without_format_or_fallback(spark, small_tables, scratch):
+    from strata.errors import FormatUnavailableError
+
+    # A format name that no session has, so the missing-connector branch is taken.
+    missing = "no.such.table.format"
+    with pytest.raises(FormatUnavailableError):
+        tables.customer_table_overwrite(spark, small_tables, fmt=missing, fallback=None, path=f"{scratch}/c")
+    with pytest.raises(FormatUnavailableError):
+        people.people_age_groups_table(spark, small_tables, fmt=missing, fallback=None, path=f"{scratch}/p")
+    with pytest.raises(FormatUnavailableError):
+        people.people_age_report(spark, small_tables, fmt=missing, fallback=None, display=None, folder=f"{scratch}/r")
+    import os
+
+    assert not os.path.exists(f"{scratch}/c") and not os.path.exists(f"{scratch}/p")
+    assert not os.path.exists(f"{scratch}/r/people_age_groups_table")

@@ -106,9 +106,11 @@ def test_side_by_side_runs_all_and_reports_failures(spark):
     def fails():
         raise ValueError("made-up failure")
 
-    with pytest.raises(TasksFailedError) as info:
+    with pytest.raises(ValueError):
         run_side_by_side({"ok": lambda: spark.range(3).count(), "bad": fails})
-    assert set(info.value.failures) == {"bad"}
+    with pytest.raises(TasksFailedError) as info:
+        run_side_by_side({"ok": lambda: spark.range(3).count(), "bad": fails, "worse": fails})
+    assert set(info.value.failures) == {"bad", "worse"}
 
 
 @pytest.mark.parametrize("name", ["../outside", "a/b", "", ".hidden"])
