@@ -23,6 +23,7 @@ Sub-packages:
 
 from strata.errors import (
     ColumnExistsError,
+    FormatMismatchError,
     FormatUnavailableError,
     InvalidNameError,
     LayerFailedError,
@@ -32,6 +33,7 @@ from strata.errors import (
 
 __all__ = [
     "ColumnExistsError",
+    "FormatMismatchError",
     "FormatUnavailableError",
     "InvalidNameError",
     "LayerFailedError",

@@ -13,6 +13,10 @@ class FormatUnavailableError(RuntimeError):
     """The requested storage format has no connector in this session."""
 
 
+class FormatMismatchError(ValueError):
+    """Stored files are in another format than the one asked for."""
+
+
 class SchemaMismatchError(ValueError):
     """Stored columns do not carry the declared names and types."""
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from strata.errors import SchemaMismatchError
+from strata.errors import FormatMismatchError, SchemaMismatchError
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -32,9 +32,34 @@ def parquet_scan(spark: SparkSession, path: str, columns: Sequence[str] | None =
     return df.select(*columns) if columns else df
 
 
+# File formats Spark recognises by the extension its writers give data files.
+_EXTENSION_FORMATS = {"parquet": "parquet", "orc": "orc", "csv": "csv", "json": "json", "avro": "avro"}
+# Compression suffixes that may follow the format's extension.
+_COMPRESSION_SUFFIXES = {"gz", "bz2", "snappy", "lz4", "zst", "deflate", "xz"}
+
+
+def _file_format(file_name: str) -> str | None:
+    parts = file_name.rsplit("/", 1)[-1].lower().split(".")
+    while len(parts) > 1 and parts[-1] in _COMPRESSION_SUFFIXES:
+        parts.pop()
+    return _EXTENSION_FORMATS.get(parts[-1]) if len(parts) > 1 else None
+
+
 def table_scan(spark: SparkSession, path: str, fmt: str = "delta") -> DataFrame:
-    """Latest state of the table stored at ``path`` in format ``fmt``."""
-    return spark.read.format(fmt).load(path)
+    """Latest state of the table stored at ``path`` in format ``fmt``.
+
+    Reading files in the wrong plain-file format can succeed silently (Parquet
+    read as CSV is just text), so a file-based read whose data files carry
+    another format's extension raises :class:`FormatMismatchError`.  Table
+    formats with their own log, such as Delta, check themselves.
+    """
+    df = spark.read.format(fmt).load(path)
+    if fmt in _EXTENSION_FORMATS:
+        for f in df.inputFiles():
+            found = _file_format(f)
+            if found is not None and found != fmt:
+                raise FormatMismatchError(f"{path} holds {found} files; it cannot be read as {fmt}")
+    return df
 
 
 def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from strata.errors import FormatUnavailableError, InvalidNameError, SelfOverwriteError
+from strata.errors import FormatMismatchError, FormatUnavailableError, InvalidNameError, SelfOverwriteError
 from strata.sinks import check_identifier, parquet_overwrite, publish_tables, table_overwrite
 from strata.sources import parquet_scan, table_scan
 
@@ -61,6 +61,12 @@ def test_missing_format_raises_or_falls_back(spark, scratch):
     assert _rows(table_scan(spark, f"{scratch}/d", used)) == [(0,), (1,), (2,)]
     with pytest.raises(Exception):
         table_scan(spark, f"{scratch}/d", "json").collect()
+    with pytest.raises(FormatMismatchError):
+        table_scan(spark, f"{scratch}/d", "csv")
+    spark.range(2).write.csv(f"{scratch}/c")
+    assert table_scan(spark, f"{scratch}/c", "csv").count() == 2
+    with pytest.raises(Exception):
+        table_scan(spark, f"{scratch}/c", "parquet").collect()
 
 
 def test_delta_round_trip_when_installed(spark, scratch):
