@@ -45,4 +45,4 @@ def test_name_key_runs_on_distinct_names_only(spark, small_tables):
     plan = _plan(people.name_spelling_variants(spark, small_tables))
     assert plan.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in plan
     # explain prints parents first: the per-name aggregate sits below the Python step.
-    assert plan.index("ArrowEvalPython") < plan.index("HashAggregate(keys=[name")
+    assert plan.index("ArrowEvalPython") < plan.index("HashAggregate(keys=[name#")
