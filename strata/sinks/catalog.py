@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 from strata.errors import InvalidNameError
 
 _IDENTIFIER = re.compile(r"[A-Za-z0-9_]+")
+_FORMAT = re.compile(r"[A-Za-z0-9_.]+")
 
 
 def check_identifier(name: str | None, what: str = "schema") -> str:
@@ -50,9 +51,12 @@ def publish_tables(
     validated before anything is created, so an invalid schema name (a
     hyphen, say, or NULL) fails before publishing.  The schema is created
     when missing, at ``location`` if given.  Each table's earlier
-    registration is replaced.  Returns table name -> qualified name, ready for
-    ``spark.table``.
+    registration is replaced: it is dropped and created again, so for a
+    moment the name is missing.  Returns table name -> qualified name, ready
+    for ``spark.table``.
     """
+    if not _FORMAT.fullmatch(fmt):
+        raise InvalidNameError(f"format {fmt!r} is not a data source name")
     check_identifier(schema, "schema")
     if catalog is not None:
         check_identifier(catalog, "catalog")
