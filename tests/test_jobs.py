@@ -164,3 +164,15 @@ def test_table_jobs_fail_without_format_or_fallback(spark, small_tables, scratch
 
     assert not os.path.exists(f"{scratch}/c") and not os.path.exists(f"{scratch}/p")
     assert not os.path.exists(f"{scratch}/r/people_age_groups_table")
+
+
+def test_layered_refresh_quarantine_matches_rejects(spark, small_tables, scratch):
+    from datetime import datetime
+
+    from strata.plans import read_upstream
+
+    people_text.people_lines_layer_refresh(spark, small_tables, root=scratch)
+    quarantine = people_text.people_lines_quarantine(read_upstream(spark, scratch, "people_lines_checked"))
+    assert {r.ts for r in quarantine.select("ts").distinct().collect()} == {datetime(2024, 6, 1)}
+    con = duck_for(small_tables)
+    assert multiset(quarantine.drop("ts").collect()) == multiset(con.sql(people_text.PEOPLE_TEXT_REJECTS_SQL).fetchall())
