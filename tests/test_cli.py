@@ -26,3 +26,12 @@ def test_cli_lists_jobs(capsys):
     listed = capsys.readouterr().out.split()
     assert "people.people_age_report" in listed and "numbers.numbers_layer_refresh" in listed
     assert "numbers.read_targets" not in listed and "people_text.load_people_lines" not in listed
+
+
+def test_readme_lists_every_job():
+    from pathlib import Path
+
+    from strata.__main__ import list_jobs
+
+    readme = (Path(__file__).resolve().parents[1] / "README.md").read_text()
+    assert [job for job in list_jobs() if f"`{job}`" not in readme] == []
