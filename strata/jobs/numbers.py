@@ -72,7 +72,9 @@ SELECT CAST(unnest(range(0, (SELECT count(*) FROM number_feed))) AS BIGINT) AS i
 """
 
 
-def stamped_id_job(spark: SparkSession, tables_dir: str, at: datetime | None = DEFAULT_STAMP, show: bool = True) -> DataFrame:
+def stamped_id_job(
+    spark: SparkSession, tables_dir: str, at: datetime | None = DEFAULT_STAMP, show: bool = True
+) -> DataFrame:
     """Ids 0..N-1, N the number feed's row count, all with one stamp; stores nothing."""
     ids = stamp_rows(sized_range(spark, read_feed(spark, tables_dir)).toDF("id"), "ts", at)
     if show:

@@ -54,7 +54,9 @@ WITH lines AS (
 PEOPLE_TEXT_LOAD_SQL = (
     _CHECKED_LINES_SQL + "SELECT file_name, line_no, name, age_value AS age, role FROM typed WHERE is_valid"
 )
-PEOPLE_TEXT_REJECTS_SQL = _CHECKED_LINES_SQL + "SELECT file_name, line_no, name, age, role FROM typed WHERE NOT is_valid"
+PEOPLE_TEXT_REJECTS_SQL = (
+    _CHECKED_LINES_SQL + "SELECT file_name, line_no, name, age, role FROM typed WHERE NOT is_valid"
+)
 PEOPLE_TEXT_AGE_GROUPS_SQL = (
     _CHECKED_LINES_SQL
     + "SELECT CASE WHEN age_value < 30 THEN 'Young' ELSE 'Experienced' END AS age_group, count(*) AS count "

@@ -197,7 +197,10 @@ def customer_upstream_read(spark: SparkSession, tables_dir: str, root: str | Non
     """Store customer and supplier under one root; read customer back by name."""
     root = root or work_folder(spark, "upstream")
     run_side_by_side(
-        {name: (lambda n=name: materialize(read_table(spark, tables_dir, n), root, n)) for name in ("customer", "supplier")}
+        {
+            name: (lambda n=name: materialize(read_table(spark, tables_dir, n), root, n))
+            for name in ("customer", "supplier")
+        }
     )
     return read_upstream(spark, root, "customer")
 

@@ -77,7 +77,8 @@ def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFra
         if field.name not in stored:
             problems.append(f"{field.name}: missing")
         elif stored[field.name] != field.dataType:
-            problems.append(f"{field.name}: stored {stored[field.name].simpleString()}, declared {field.dataType.simpleString()}")
+            found, declared = stored[field.name].simpleString(), field.dataType.simpleString()
+            problems.append(f"{field.name}: stored {found}, declared {declared}")
     if problems:
         raise SchemaMismatchError(f"{path}: " + "; ".join(problems))
     return df.select(*schema.fieldNames())

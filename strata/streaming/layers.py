@@ -88,7 +88,9 @@ def bronze_stream(
     later stamps, and a stamp never changes once written.
     """
     rows = stamp_rows(landed_stream(spark, landing_dir, schema, max_files_per_trigger=max_files_per_trigger), stamp)
-    return stream_layer(rows, layer_path(root, name), checkpoint_path(root, name), name, processing_time=processing_time)
+    return stream_layer(
+        rows, layer_path(root, name), checkpoint_path(root, name), name, processing_time=processing_time
+    )
 
 
 def silver_stream(
@@ -107,7 +109,9 @@ def silver_stream(
     as a stream follows that sink's commit log, so only committed bronze
     files are taken, each once.  Silver keeps bronze's stamp.
     """
-    bronze = landed_stream(spark, layer_path(root, upstream), upstream_schema, max_files_per_trigger=max_files_per_trigger)
+    bronze = landed_stream(
+        spark, layer_path(root, upstream), upstream_schema, max_files_per_trigger=max_files_per_trigger
+    )
     return stream_layer(
         derive(bronze), layer_path(root, name), checkpoint_path(root, name), name, processing_time=processing_time
     )
