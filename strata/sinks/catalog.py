@@ -51,9 +51,11 @@ def publish_tables(
     validated before anything is created, so an invalid schema name (a
     hyphen, say, or NULL) fails before publishing.  The schema is created
     when missing, at ``location`` if given.  Each table's earlier
-    registration is replaced: it is dropped and created again, so for a
-    moment the name is missing.  Returns table name -> qualified name, ready
-    for ``spark.table``.
+    registration is replaced.  When the columns are unchanged the table is
+    pointed at the new folder in one step (``ALTER TABLE ... SET LOCATION``),
+    so readers never find the name missing; otherwise it is dropped and
+    created again.  Returns table name -> qualified name, ready for
+    ``spark.table``.
     """
     if not _FORMAT.fullmatch(fmt):
         raise InvalidNameError(f"format {fmt!r} is not a data source name")
@@ -70,7 +72,20 @@ def publish_tables(
     published = {}
     for name, path in tables.items():
         full = qualified_name(schema, name, catalog)
-        spark.sql(f"DROP TABLE IF EXISTS {full}")
-        spark.sql(f"CREATE TABLE {full} USING {fmt} LOCATION {_sql_string(path)}")
+        if _same_columns(spark, full, path, fmt):
+            spark.sql(f"ALTER TABLE {full} SET LOCATION {_sql_string(path)}")
+            spark.sql(f"REFRESH TABLE {full}")
+        else:
+            spark.sql(f"DROP TABLE IF EXISTS {full}")
+            spark.sql(f"CREATE TABLE {full} USING {fmt} LOCATION {_sql_string(path)}")
         published[name] = full
     return published
+
+
+def _same_columns(spark: SparkSession, full: str, path: str, fmt: str) -> bool:
+    """Whether ``full`` exists with the names and types of the data at ``path``."""
+    if not spark.catalog.tableExists(full.replace("`", "")):
+        return False
+    registered = [(f.name, f.dataType) for f in spark.table(full).schema.fields]
+    stored = [(f.name, f.dataType) for f in spark.read.format(fmt).load(path).schema.fields]
+    return registered == stored

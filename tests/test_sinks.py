@@ -112,6 +112,9 @@ def test_publish_registers_external_tables(spark, scratch):
     parquet_overwrite(spark.range(2), f"{scratch}/stored2")
     names = publish_tables(spark, {"numbers": f"{scratch}/stored2"}, "strata_test_publish")
     assert spark.table(names["numbers"]).count() == 2
+    parquet_overwrite(spark.range(3).selectExpr("id", "'x' AS tag"), f"{scratch}/stored3")
+    names = publish_tables(spark, {"numbers": f"{scratch}/stored3"}, "strata_test_publish")
+    assert spark.table(names["numbers"]).columns == ["id", "tag"] and spark.table(names["numbers"]).count() == 3
     assert parquet_scan(spark, path).count() == 5
     with pytest.raises(InvalidNameError):
         publish_tables(spark, {"numbers": path}, "has-hyphen")
