@@ -178,9 +178,21 @@ FROM (SELECT CAST(unnest(range(0, (SELECT count(*) FROM number_feed))) AS BIGINT
 
 
 def numbers_range_refresh(
-    spark: SparkSession, tables_dir: str, at: datetime | None = DEFAULT_STAMP, root: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    at: datetime | None = DEFAULT_STAMP,
+    root: str | None = None,
+    target: str | None = None,
+    storage_base: str | None = None,
 ) -> DataFrame:
-    """The refresh over a generated id range as long as the feed; returns stored silver."""
+    """The refresh over a generated id range as long as the feed; returns stored silver.
+
+    The layers go under ``root``, or under the storage root of deployment
+    ``target`` when one is named, or else into a new work folder.
+    """
+    if root is None and target is not None:
+        chosen = find_target(read_targets(spark, tables_dir), target)
+        root = storage_location(storage_base or work_folder(spark, "numbers_storage"), chosen.storage_root)
     root = root or work_folder(spark, "numbers_range")
     ids = sized_range(spark, read_feed(spark, tables_dir)).toDF("id")
     return refresh_layers(spark, ids, number_layers(at), root)[SILVER]

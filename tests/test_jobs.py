@@ -176,3 +176,12 @@ def test_layered_refresh_quarantine_matches_rejects(spark, small_tables, scratch
     assert {r.ts for r in quarantine.select("ts").distinct().collect()} == {datetime(2024, 6, 1)}
     con = duck_for(small_tables)
     assert multiset(quarantine.drop("ts").collect()) == multiset(con.sql(people_text.PEOPLE_TEXT_REJECTS_SQL).fetchall())
+
+
+def test_range_refresh_under_a_target_root(spark, small_tables, scratch):
+    import os
+
+    silver = numbers.numbers_range_refresh(spark, small_tables, target="Dev2", storage_base=scratch)
+    feed_rows = spark.read.parquet(f"{small_tables}/number_feed.parquet").count()
+    assert silver.count() == feed_rows
+    assert os.path.isdir(f"{scratch}/pipelines/numbers_demo-Dev2/silver_numbers")
