@@ -181,7 +181,8 @@ def test_layered_refresh_quarantine_matches_rejects(spark, small_tables, scratch
 def test_range_refresh_under_a_target_root(spark, small_tables, scratch):
     import os
 
-    silver = numbers.numbers_range_refresh(spark, small_tables, target="Dev2", storage_base=scratch)
+    target = numbers.read_targets(spark, small_tables)[0]
+    silver = numbers.numbers_range_refresh(spark, small_tables, target=target.target, storage_base=scratch)
     feed_rows = spark.read.parquet(f"{small_tables}/number_feed.parquet").count()
     assert silver.count() == feed_rows
-    assert os.path.isdir(f"{scratch}/pipelines/numbers_demo-Dev2/silver_numbers")
+    assert os.path.isdir(f"{scratch}/{target.storage_root.lstrip('/')}/silver_numbers")
