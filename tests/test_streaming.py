@@ -116,3 +116,36 @@ def test_bronze_stream_on_a_schedule(spark, scratch):
     stored = spark.read.parquet(layer_path(root, "bronze"))
     assert sorted(r.id for r in stored.collect()) == [1, 2, 3]
     assert stored.where(F.col("ts").isNull()).count() == 0
+
+
+def test_stream_restarts_after_a_failed_batch(spark, scratch):
+    import os
+
+    import pandas as pd
+
+    from strata.streaming import landed_stream, stream_layer
+
+    landing, path, ckpt = f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/checkpoint"
+    marker = f"{scratch}/failed-once"
+    _land(spark, [(i, "a") for i in range(50)], landing)
+    _land(spark, [(i, "b") for i in range(50, 80)], landing)
+
+    @F.pandas_udf("bigint")
+    def fail_once(ids: pd.Series) -> pd.Series:
+        if not os.path.exists(marker):
+            open(marker, "w").close()
+            raise RuntimeError("made-up failure of a micro-batch")
+        return ids
+
+    schema = spark.createDataFrame([], FEED_SCHEMA).schema
+
+    def start():
+        rows = landed_stream(spark, landing, schema).withColumn("id", fail_once("id"))
+        return stream_layer(stamp_rows(rows, "ts"), path, ckpt)
+
+    with pytest.raises(Exception):
+        run_until_caught_up(start())
+    run_until_caught_up(start())
+    stored = spark.read.parquet(path)
+    assert stored.count() == 80
+    assert sorted(r.id for r in stored.select("id").collect()) == list(range(80))
