@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.jobs.stamps import DEFAULT_STAMP
@@ -29,7 +29,7 @@ from strata.plans import (
 )
 from strata.plans.layers import bronze_ingest
 from strata.session import work_folder
-from strata.sinks import check_identifier, publish_tables
+from strata.sinks import check_identifier, export_tables, publish_tables
 from strata.sources import read_table, sized_range
 
 BRONZE = "bronze_numbers"
@@ -456,10 +456,6 @@ def numbers_publish_catalog(
     return parts[0].unionByName(parts[1])
 
 
-# Timestamps in exported text files: ISO 8601 with microseconds and offset.
-EXPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-
-
 def table_export_download(
     spark: SparkSession,
     tables_dir: str,
@@ -471,27 +467,11 @@ def table_export_download(
     """Refresh the default target and extract its stored layers to files.
 
     Each layer is written as header-carrying CSV (or ``fmt``) part files
-    under ``export_dir/<table>``, in parallel by the executors; the files can
-    then be copied anywhere for inspection.  The rows of each export are
-    counted while it is written (an observed metric), so the export is read
-    once and never re-read.  Returns one row per exported table with its
-    name, format, path and rows.
+    under ``export_dir/<table>`` by :func:`strata.sinks.export_tables`; the
+    files can then be copied anywhere for inspection.  Returns one row per
+    exported table with its name, format, path and the rows written.
     """
-    targets = read_targets(spark, tables_dir)
-    chosen = default_target(targets)
+    chosen = default_target(read_targets(spark, tables_dir))
     base = storage_base or work_folder(spark, "numbers_export")
     stored = refresh_target(spark, read_feed(spark, tables_dir), chosen, base, at)
-    export_dir = export_dir or f"{base}/export"
-
-    def export(name: str, table: DataFrame) -> tuple[str, str, str, int]:
-        path = f"{export_dir.rstrip('/')}/{name}"
-        seen = Observation(f"export_{name}")
-        writer = table.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt)
-        if fmt == "csv":
-            writer = writer.option("header", True).option("timestampFormat", EXPORT_TIMESTAMP_FORMAT)
-        writer.save(path)
-        return name, fmt, path, seen.get["rows"]
-
-    done = run_side_by_side({name: (lambda n=name, t=table: export(n, t)) for name, table in stored.items()})
-    exported = [done[name] for name in stored]
-    return spark.createDataFrame(exported, "table_name string, export_format string, export_path string, rows bigint")
+    return export_tables(spark, stored, export_dir or f"{base}/export", fmt)

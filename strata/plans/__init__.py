@@ -1,6 +1,6 @@
 """Layered refreshes: stored layers, refresh order and deployment targets."""
 
-from strata.plans.concurrent import TasksFailedError, run_side_by_side
+from strata.concurrent import TasksFailedError, run_side_by_side
 from strata.plans.layers import (
     Layer,
     bronze_ingest,

@@ -1,9 +1,12 @@
 """Outputs: guarded overwrites of folders and tables, and catalog publishing."""
 
 from strata.sinks.catalog import check_identifier, publish_tables, qualified_name
+from strata.sinks.export import EXPORT_TIMESTAMP_FORMAT, export_tables
 from strata.sinks.files import assert_not_reading, parquet_overwrite, table_overwrite
 
 __all__ = [
+    "EXPORT_TIMESTAMP_FORMAT",
+    "export_tables",
     "assert_not_reading",
     "check_identifier",
     "parquet_overwrite",

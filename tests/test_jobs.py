@@ -129,6 +129,8 @@ def test_publish_catalog_lists_both_tables(spark, small_tables):
 
 
 def test_export_round_trips_rows(spark, small_tables):
+    from strata.sinks import EXPORT_TIMESTAMP_FORMAT
+
     rows = numbers.table_export_download(spark, small_tables).collect()
     feed_rows = spark.read.parquet(f"{small_tables}/number_feed.parquet").count()
     assert {r.table_name: r.rows for r in rows} == {"bronze_numbers": feed_rows, "silver_numbers": feed_rows}
@@ -142,7 +144,7 @@ def test_export_round_trips_rows(spark, small_tables):
         )
         back = (
             spark.read.option("header", True)
-            .option("timestampFormat", numbers.EXPORT_TIMESTAMP_FORMAT)
+            .option("timestampFormat", EXPORT_TIMESTAMP_FORMAT)
             .schema(schema)
             .csv(row.export_path)
         )
