@@ -46,3 +46,15 @@ def test_name_key_runs_on_distinct_names_only(spark, small_tables):
     assert plan.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in plan
     # explain prints parents first: the per-name aggregate sits below the Python step.
     assert plan.index("ArrowEvalPython") < plan.index("HashAggregate(keys=[name#")
+
+
+def test_header_filter_reaches_the_scan(spark, small_tables):
+    from strata.jobs.people_text import PEOPLE_INT_FIELDS, PEOPLE_LINE_COLUMNS, PEOPLE_LINE_HEADER
+    from strata.operators import split_landed_lines
+    from strata.sources import read_table
+
+    lines = read_table(spark, small_tables, "people_lines").select(*PEOPLE_LINE_COLUMNS)
+    plan = _plan(split_landed_lines(lines, PEOPLE_INT_FIELDS, PEOPLE_LINE_HEADER))
+    assert "PushedFilters: [Or(Or(Not(EqualNullSafe(name,name))" in plan
+    # One shuffle: the whole-line de-duplication, partial before it.
+    assert plan.count("Exchange hashpartitioning") == 1
