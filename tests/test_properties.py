@@ -67,3 +67,19 @@ def test_int_text_rule_matches_plain_python(spark, texts):
     rows = df.select("age", int_text_is_valid("age").alias("ok"), int_text_value("age").alias("v")).collect()
     for row in rows:
         assert (row.ok, row.v) == _int_rule(row.age), repr(row.age)
+
+
+# Made-up keys that differ only in case, blanks or Unicode normalization form.
+KEYS = st.sampled_from(["Guest", "guest", " Guest", "Guest ", "Zoë", "Zoë", "", None])
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(KEYS, max_size=60), st.integers(1, 5))
+def test_count_by_groups_byte_for_byte(spark, keys, parts):
+    from collections import Counter
+
+    from strata.operators import count_by
+
+    df = spark.createDataFrame([(k,) for k in keys], "k string").repartition(parts)
+    got = {r.k: r["count"] for r in count_by(df, "k").collect()}
+    assert got == dict(Counter(keys))
