@@ -70,7 +70,7 @@ def test_int_text_rule_matches_plain_python(spark, texts):
 
 
 # Made-up keys that differ only in case, blanks or Unicode normalization form.
-KEYS = st.sampled_from(["Guest", "guest", " Guest", "Guest ", "Zoë", "Zoë", "", None])
+KEYS = st.sampled_from(["Guest", "guest", " Guest", "Guest ", "Zo\u00eb", "Zoe\u0308", "", None])
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
