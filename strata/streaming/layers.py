@@ -89,7 +89,11 @@ def bronze_stream(
     """
     rows = stamp_rows(landed_stream(spark, landing_dir, schema, max_files_per_trigger=max_files_per_trigger), stamp)
     return stream_layer(
-        rows, layer_path(root, name), checkpoint_path(root, name), name, processing_time=processing_time
+        rows,
+        layer_path(root, name),
+        checkpoint_path(root, name),
+        f"{name} at {root}",
+        processing_time=processing_time,
     )
 
 
@@ -113,5 +117,9 @@ def silver_stream(
         spark, layer_path(root, upstream), upstream_schema, max_files_per_trigger=max_files_per_trigger
     )
     return stream_layer(
-        derive(bronze), layer_path(root, name), checkpoint_path(root, name), name, processing_time=processing_time
+        derive(bronze),
+        layer_path(root, name),
+        checkpoint_path(root, name),
+        f"{name} at {root}",
+        processing_time=processing_time,
     )

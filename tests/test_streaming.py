@@ -149,3 +149,21 @@ def test_stream_restarts_after_a_failed_batch(spark, scratch):
     stored = spark.read.parquet(path)
     assert stored.count() == 80
     assert sorted(r.id for r in stored.select("id").collect()) == list(range(80))
+
+
+def test_two_targets_can_stream_at_once(spark, scratch):
+    landing = f"{scratch}/landing"
+    schema = spark.createDataFrame([], FEED_SCHEMA).schema
+    _land(spark, [(1, "a")], landing)
+    queries = [
+        bronze_stream(spark, landing, schema, f"{scratch}/{target}", "bronze", processing_time="1 second")
+        for target in ("dev", "prod")
+    ]
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    for target in ("dev", "prod"):
+        assert spark.read.parquet(layer_path(f"{scratch}/{target}", "bronze")).count() == 1
