@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -30,7 +31,7 @@ def export_tables(
     def export(name: str, table: DataFrame) -> tuple[str, str, str, int]:
         path = f"{export_dir.rstrip('/')}/{name}"
         assert_not_reading(table, path)
-        seen = Observation(f"export_{name}")
+        seen = Observation(f"export_{name}_{uuid.uuid4().hex[:8]}")
         writer = table.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt)
         if fmt == "csv":
             writer = writer.option("header", True).option("timestampFormat", EXPORT_TIMESTAMP_FORMAT)
