@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, language_id, mixing, sharding, simhash
+from strata.llm import decontamination, language_id, mixing, quality, sharding, simhash
 from strata.sources import read_table
 
 
@@ -59,3 +59,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_id.train_language_model(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language_id.identify_language(model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of every document, by a model that has not seen the labels of the fifth that is held out."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = quality.train_quality_model(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
