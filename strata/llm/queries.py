@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, language_id, mixing, quality, sharding, simhash
+from strata.llm import decontamination, embeddings, html_text, language_id, mixing, quality, sharding, simhash
 from strata.sources import read_table
 
 
@@ -68,3 +68,14 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality.train_quality_model(docs, labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", html_text.extract_text().alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many near-duplicates each vector has, and the smallest vector that their links reach."""
+    return embeddings.near_vectors(read_table(spark, tables_dir, "embeddings"))
