@@ -6,10 +6,22 @@ per document, vector or page.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, embeddings, html_text, language_id, mixing, quality, sharding, simhash
+from strata.llm import (
+    decontamination,
+    embeddings,
+    html_text,
+    language_id,
+    mixing,
+    quality,
+    sharding,
+    simhash,
+    token_counts,
+)
 from strata.sources import read_table
 
 
@@ -79,3 +91,13 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many near-duplicates each vector has, and the smallest vector that their links reach."""
     return embeddings.near_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """The number of tokens of every document; the vocabulary is a file of ranked pieces."""
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    scores = token_counts.read_vocabulary(vocabulary)
+    return read_table(spark, tables_dir, "documents").select(
+        "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
+        token_counts.token_count(scores).alias("n_tokens"),
+    )
