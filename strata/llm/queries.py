@@ -16,6 +16,7 @@ from strata.llm import (
     embeddings,
     html_text,
     language_id,
+    lm_scoring,
     mixing,
     quality,
     sharding,
@@ -101,3 +102,17 @@ def document_tokens(spark: SparkSession, tables_dir: str, vocabulary: str | None
         "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
         token_counts.token_count(scores).alias("n_tokens"),
     )
+
+
+def document_probabilities(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """The probability of every document, by models that have not seen the seventh that is held out."""
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    seen = docs.where(~held_out)
+    counts = lm_scoring.count_words(seen)
+    model = lm_scoring.train_language_model(seen, lm_scoring.read_pieces(vocabulary))
+    return lm_scoring.score_texts(docs, counts, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(counts.tokens).cast("long").alias("train_tokens"), "base_score", "score",
+    )
