@@ -42,7 +42,7 @@ def unit_vectors(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def spherical_kmeans(x: np.ndarray, cells: int, rounds: int = 10, seed: int = 1) -> np.ndarray:
     """Unit centres of ``cells`` groups of unit vectors; fewer if there are fewer vectors."""
     centres = x[np.random.default_rng(seed).permutation(len(x))[:cells]]
-    for _ in range(rounds):
+    for _ in range(rounds if len(x) else 0):
         cell = (x @ centres.T).argmax(1)
         sums = np.zeros_like(centres)
         np.add.at(sums, cell, x)
