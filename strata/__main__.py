@@ -4,7 +4,10 @@
     python -m strata numbers.numbers_layer_refresh --tables /data/tables --out /data/out/silver
 
 The job is ``<module>.<function>`` under ``strata.jobs``.  Its result is
-shown (``--show`` rows) or, with ``--out``, written as Parquet.
+shown (``--show`` rows) or, with ``--out``, written as Parquet.  Loads are stamped
+with the time the run starts unless ``--at`` gives another.  Layers of a target are
+stored under ``--storage``, which stays the same from run to run, so a refresh
+replaces the tables of the one before.
 """
 
 from __future__ import annotations
@@ -12,10 +15,11 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
-from strata.session import build_session
+from strata.session import build_session, shared_root
 from strata.sinks import parquet_overwrite
 
 
@@ -45,6 +49,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to show (default 20)")
     parser.add_argument("--master", help="Spark master for a local run, e.g. local[8]")
     parser.add_argument("--cluster", action="store_true", help="add the large-cluster session settings")
+    parser.add_argument("--at", type=datetime.fromisoformat, help="load stamp, ISO 8601; default: now")
+    parser.add_argument("--target", help="deployment target; default: the one marked as default")
+    parser.add_argument("--storage", help="where targets' storage roots lie; default: under spark.checkpoint.dir")
+    parser.add_argument("--format", dest="fmt", help="table format, where the job has a choice")
     args = parser.parse_args(argv)
     if args.list:
         print("\n".join(list_jobs()))
@@ -57,7 +65,17 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("name the job as <module>.<function>")
     job = getattr(importlib.import_module(f"strata.jobs.{module_name}"), function_name)
     spark = build_session(f"strata {args.job}", args.master, cluster=args.cluster)
-    result = job(spark, args.tables)
+    takes = inspect.signature(job).parameters
+    given = {"at": args.at, "target": args.target, "storage_base": args.storage, "fmt": args.fmt}
+    options = {name: value for name, value in given.items() if value is not None}
+    if unknown := options.keys() - takes.keys():
+        parser.error(f"{args.job} has no option for {', '.join(sorted(unknown))}")
+    if "at" in takes:
+        # One instant for the whole run, whatever the number of layers and actions.
+        options["at"] = (args.at or datetime.now(timezone.utc)).astimezone(timezone.utc)
+    if "storage_base" in takes:
+        options.setdefault("storage_base", f"{shared_root(spark).rsplit('/', 1)[0]}/strata-storage")
+    result = job(spark, args.tables, **options)
     if args.out:
         parquet_overwrite(result, args.out)
     else:

@@ -94,7 +94,7 @@ def load_landed_text(
     raw_columns = list(lines.columns)
     classified = split_landed_lines(lines, int_fields, header)
     parquet_overwrite(classified, folder, partition_by=[LINE_STATUS])
-    stored = parquet_scan(lines.sparkSession, folder)
+    stored = parquet_scan(lines.sparkSession, folder, schema=classified.schema)
     return typed_view(stored, raw_columns, int_fields), rejects_view(stored, raw_columns)
 
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import DecimalType, IntegralType
+
 from strata.functions import threshold_label
 
 
@@ -19,7 +21,7 @@ def count_by(df: DataFrame, keys: str | Sequence[str], out: str = "count") -> Da
     partial count per map task rather than its rows.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if out in keys:
+    if out.lower() in (key.lower() for key in keys):
         raise ValueError(f"output column {out!r} is also a key")
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
 
@@ -57,16 +59,20 @@ def threshold_sweep(
     """
     if highest < lowest:
         raise ValueError("highest must not be below lowest")
-    value = F.col(col).cast("double")
+    kind = df.select(col).schema[0].dataType
+    exact = isinstance(kind, (IntegralType, DecimalType))
+    value = F.col(col) if exact else F.col(col).cast("double")
     # Clamp before flooring, so no value -- however large -- leaves bigint;
     # inside the clamped range a double holds every whole threshold exactly.
-    clamped = F.least(F.greatest(value, F.lit(float(lowest - 1))), F.lit(float(highest)))
-    first_above = F.floor(clamped).cast("bigint") + F.lit(1)
+    # Integers and decimals are compared in their own type, which loses no digit.
+    low, high = (F.lit(bound if exact else float(bound)) for bound in (lowest - 1, highest))
+    clamped = F.when(value < low, low).when(value >= high, high).otherwise(F.floor(value))
+    first_above = clamped.cast("bigint") + F.lit(1)
     # greatest/least skip NULLs, so NULL is kept explicitly; NaN is not below
     # any threshold and goes with the values above them all.
     first_above = (
         F.when(value.isNull(), F.lit(None).cast("bigint"))
-        .when(F.isnan(value), F.lit(highest + 1))
+        .when(F.lit(False) if exact else F.isnan(value), F.lit(highest + 1))
         .otherwise(first_above)
     )
     hist = (

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from strata.errors import InvalidNameError, LayerFailedError
 from strata.operators import stamp_rows
@@ -56,13 +57,17 @@ def materialize(
     return path
 
 
-def read_upstream(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_upstream(
+    spark: SparkSession, root: str, name: str, fmt: str = "parquet", schema: StructType | None = None
+) -> DataFrame:
     """The whole stored table ``name`` under ``root``, as a batch.
 
-    A table that was never stored fails with ``PATH_NOT_FOUND``.
+    A table that was never stored fails with ``PATH_NOT_FOUND``.  Partitioned
+    Parquet tables need the ``schema`` they were written with, because folder
+    names don't hold the types of partition columns.
     """
     path = layer_path(root, name)
-    return parquet_scan(spark, path) if fmt == "parquet" else table_scan(spark, path, fmt)
+    return parquet_scan(spark, path, schema=schema) if fmt == "parquet" else table_scan(spark, path, fmt)
 
 
 def bronze_ingest(
@@ -116,9 +121,10 @@ def refresh_layers(
     upstream = source
     for layer in layers:
         try:
-            materialize(layer.build(upstream), root, layer.name, fmt, layer.partition_by)
+            built = layer.build(upstream)
+            materialize(built, root, layer.name, fmt, layer.partition_by)
         except Exception as exc:
             raise LayerFailedError(layer.name, exc) from exc
-        upstream = read_upstream(spark, root, layer.name, fmt)
+        upstream = read_upstream(spark, root, layer.name, fmt, built.schema if layer.partition_by else None)
         stored[layer.name] = upstream
     return stored

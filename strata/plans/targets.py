@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-# Deployment targets are configuration; a table of them is tiny by nature.
-# Collecting more rows than this means the wrong table was passed.
-MAX_TARGETS = 10_000
-
-
 @dataclass(frozen=True)
 class Target:
     """One deployment target of the bundle."""
@@ -27,12 +23,13 @@ class Target:
 def load_targets(df: DataFrame) -> list[Target]:
     """Read a targets table into :class:`Target` values, in name order."""
     fields = [f for f in Target.__dataclass_fields__]
-    rows = df.select(*fields).orderBy("target").limit(MAX_TARGETS + 1).collect()
-    if len(rows) > MAX_TARGETS:
-        raise ValueError(f"more than {MAX_TARGETS} deployment targets; is this the targets table?")
+    rows = list(df.select(*fields).orderBy("target").toLocalIterator())
     names = [r["target"] for r in rows]
     if len(set(names)) != len(names):
         raise ValueError("target names must be unique")
+    roots = [r["storage_root"].rstrip("/") for r in rows]
+    if len(set(roots)) != len(roots):
+        raise ValueError("targets must not share a storage root; they would overwrite each other's tables")
     return [Target(**r.asDict()) for r in rows]
 
 
@@ -58,6 +55,9 @@ def storage_location(storage_base: str, storage_root: str) -> str:
     ``storage_root`` is the target's folder in the deployment's file system
     (``/pipelines/<bundle>-<target>``); ``storage_base`` is where that file
     system is mounted for this session -- a bucket URI on a cluster, a
-    scratch folder in tests.  Hyphens and case are kept.
+    scratch folder in tests.  Hyphens and case are kept.  A root that names its
+    own file system (``dbfs:/pipelines/...``) is a complete location already.
     """
+    if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", storage_root):
+        return storage_root.rstrip("/")
     return storage_base.rstrip("/") + "/" + storage_root.lstrip("/")

@@ -78,13 +78,20 @@ def publish_tables(
         else:
             spark.sql(f"DROP TABLE IF EXISTS {full}")
             spark.sql(f"CREATE TABLE {full} USING {fmt} LOCATION {_sql_string(path)}")
+            if _is_partitioned(spark, full):
+                spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
         published[name] = full
     return published
 
 
+def _is_partitioned(spark: SparkSession, full: str) -> bool:
+    return any(column.isPartition for column in spark.catalog.listColumns(full.replace("`", "")))
+
+
 def _same_columns(spark: SparkSession, full: str, path: str, fmt: str) -> bool:
     """Whether ``full`` exists with the names and types of the data at ``path``."""
-    if not spark.catalog.tableExists(full.replace("`", "")):
+    # The catalog lists partitions by folder, so a partitioned table is registered anew.
+    if not spark.catalog.tableExists(full.replace("`", "")) or _is_partitioned(spark, full):
         return False
     registered = [(f.name, f.dataType) for f in spark.table(full).schema.fields]
     stored = [(f.name, f.dataType) for f in spark.read.format(fmt).load(path).schema.fields]

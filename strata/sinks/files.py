@@ -3,17 +3,15 @@
 An overwrite of a file path first deletes what is there.  When the DataFrame
 being written reads that same path, Spark deletes its input and then fails,
 losing the data.  Every write here first refuses such a plan, comparing the
-target with the files the plan reads.  The check relies on
-``DataFrame.inputFiles()``, which lists the files of the plan's file scans;
-inputs it cannot see (such as a JDBC source) are not checked.
+target with the folders and files that the plan's scans read, also those in
+subqueries and behind a cached DataFrame.  Inputs that are not files (such as a
+JDBC source) are not checked.
 """
 
 from __future__ import annotations
 
 import logging
-import posixpath
 from collections.abc import Sequence
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame
 
@@ -24,19 +22,19 @@ log = logging.getLogger(__name__)
 _MISSING_SOURCE = "DATA_SOURCE_NOT_FOUND"
 
 
-def _normalized(path: str) -> str:
-    """``scheme://authority/path`` with a normalized, decoded path, for prefix tests.
-
-    ``inputFiles()`` returns percent-encoded URIs, while a target is usually
-    a plain path, so both are decoded before they are compared.
-    """
-    parts = urlsplit(path)
-    if parts.scheme:
-        scheme, body = parts.scheme, unquote(parts.path)
-    else:
-        scheme, body = "file", posixpath.abspath(path)
-    body = posixpath.normpath(body) if body else "/"
-    return f"{scheme}://{parts.netloc}{body.rstrip('/') or '/'}"
+def _read_paths(df: DataFrame) -> list[str]:
+    """Full URIs of the folders and files that a plan reads, subqueries and cached inputs included."""
+    plan = df._jdf.queryExecution().analyzed()
+    plans, found = [plan], []
+    inner = plan.subqueriesAll()
+    plans += [inner.apply(k) for k in range(inner.size())]
+    for plan in plans:
+        leaves = plan.collectLeaves()
+        for leaf in (leaves.apply(k) for k in range(leaves.size())):
+            if leaf.getClass().getSimpleName() == "LogicalRelation" and hasattr(leaf.relation(), "location"):
+                roots = leaf.relation().location().rootPaths()
+                found += [roots.apply(k).toString() for k in range(roots.size())]
+    return found
 
 
 def _under(path: str, root: str) -> bool:
@@ -44,11 +42,17 @@ def _under(path: str, root: str) -> bool:
 
 
 def assert_not_reading(df: DataFrame, path: str) -> None:
-    """Raise :class:`SelfOverwriteError` when ``df`` reads at or below ``path``."""
-    target = _normalized(path)
-    for f in df.inputFiles():
-        if _under(_normalized(f), target):
-            raise SelfOverwriteError(f"refusing to overwrite {path}: the data being written reads {f}")
+    """Raise :class:`SelfOverwriteError` when ``df`` reads at, below or above ``path``.
+
+    The paths are compared as the session's file systems name them, so a plain
+    path matches the full URI of the same folder.
+    """
+    spark = df.sparkSession
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target = target.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(target).toString()
+    for read in _read_paths(df):
+        if _under(read, target) or _under(target, read):
+            raise SelfOverwriteError(f"refusing to overwrite {path}: the data being written reads {read}")
 
 
 def parquet_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:

@@ -20,14 +20,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return parquet_scan(spark, table_path(tables_dir, name))
 
 
-def parquet_scan(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+def parquet_scan(
+    spark: SparkSession, path: str, columns: Sequence[str] | None = None, schema: StructType | None = None
+) -> DataFrame:
     """Read a Parquet folder or file with the schema stored in its footers.
 
     Selecting ``columns`` here, or any later projection, prunes the scan to
     those columns; filters on the result are pushed into the reader.  A
     missing path raises ``PATH_NOT_FOUND`` when the scan is planned.
     Columns read back as nullable.
+
+    With ``schema``, the one the table was written with, a partition column
+    keeps its type (text ``007`` stays text) and its place, and a partitioned
+    table without rows, which has no data files, reads as empty.
     """
+    if schema is not None:
+        return spark.read.schema(schema).parquet(path).select(*(columns or [f"`{c}`" for c in schema.names]))
     df = spark.read.parquet(path)
     return df.select(*columns) if columns else df
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from strata.operators.landed_text import LINE_STATUS, is_header_line, rejects_view, split_landed_lines, typed_view
+from strata.operators.landed_text import LINE_STATUS, rejects_view, split_landed_lines, typed_view
+from strata.sources import parquet_scan
 from strata.streaming.layers import landed_stream, stream_layer
 
 
@@ -23,7 +23,6 @@ def checked_lines_stream(
     header: Mapping[str, str] | None = None,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
-    redelivery_window: str | None = None,
 ) -> StreamingQuery:
     """Check landed lines as they arrive; store them split by ``line_status``.
 
@@ -34,31 +33,20 @@ def checked_lines_stream(
     once.  For very large histories run the session with the RocksDB state
     store (``spark.sql.streaming.stateStore.providerClass``), which keeps that
     state on local disk rather than in executor memory.
-
-    With ``redelivery_window`` (a delay such as ``"7 days"``) the state is
-    bounded instead: a line is dropped as a repeat only when its copy landed
-    within that window of it, measured by the landed files' modification
-    times, and older state is evicted.  Use it when re-deliveries are known
-    to arrive within the window.
     """
     lines = landed_stream(spark, landing_dir, schema, max_files_per_trigger=max_files_per_trigger)
-    if redelivery_window is None:
-        checked = split_landed_lines(lines, int_fields, header)
-    else:
-        raw = list(lines.columns)
-        if header:
-            lines = lines.where(~is_header_line(header))
-        landed = lines.withColumn("_landed_at", F.col("_metadata.file_modification_time"))
-        deduped = (
-            landed.withWatermark("_landed_at", redelivery_window).dropDuplicatesWithinWatermark(raw).drop("_landed_at")
-        )
-        checked = split_landed_lines(deduped, int_fields, dedupe=False)
+    checked = split_landed_lines(lines, int_fields, header)
     return stream_layer(checked, path, checkpoint, partition_by=[LINE_STATUS], processing_time=processing_time)
 
 
 def read_checked_lines(
-    spark: SparkSession, path: str, raw_columns: list[str], int_fields: Mapping[str, str]
+    spark: SparkSession, path: str, schema: StructType, int_fields: Mapping[str, str]
 ) -> tuple[DataFrame, DataFrame]:
-    """(load, quarantine) from the table a checked-lines stream wrote."""
-    stored = spark.read.parquet(path)
-    return typed_view(stored, raw_columns, int_fields), rejects_view(stored, raw_columns)
+    """(load, quarantine) from the table that a checked-lines stream wrote.
+
+    ``schema`` is that of the landed lines.  A table without any line yet, as
+    when only header lines landed, gives two empty results.
+    """
+    checked = split_landed_lines(spark.createDataFrame([], schema), int_fields).schema
+    stored = parquet_scan(spark, path, schema=checked)
+    return typed_view(stored, schema.names, int_fields), rejects_view(stored, schema.names)

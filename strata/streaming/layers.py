@@ -12,6 +12,11 @@ from strata.operators import stamp_rows
 from strata.plans.layers import layer_path
 
 
+# A stream takes files of any age: restored or backfilled files may keep dates
+# long before those of the newest file.
+OLDEST_FILE = "36500d"
+
+
 def checkpoint_path(root: str, name: str) -> str:
     """Where the streaming query that writes layer ``name`` keeps its progress."""
     return f"{root.rstrip('/')}/_checkpoints/{name}"
@@ -30,7 +35,12 @@ def landed_stream(
     the size of a micro-batch, so a backlog is taken in several batches
     rather than one.
     """
-    reader = spark.readStream.schema(schema).format(fmt).option("latestFirst", "false")
+    reader = (
+        spark.readStream.schema(schema)
+        .format(fmt)
+        .option("latestFirst", "false")
+        .option("maxFileAge", OLDEST_FILE)
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(landing_dir)

@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from strata.jobs.people_text import PEOPLE_INT_FIELDS, PEOPLE_LINE_COLUMNS, PEOPLE_LINE_HEADER
+from strata.jobs.people_text import PEOPLE_INT_FIELDS, PEOPLE_LINE_HEADER
 from strata.operators import scale_column, stamp_rows
 from strata.plans import layer_path
 from strata.streaming import (
@@ -63,8 +63,7 @@ def test_stream_restart_takes_every_row_once(spark, scratch):
     assert joined.count() == 0
 
 
-@pytest.mark.parametrize("window", [None, "1 hour"])
-def test_people_lines_stream_matches_batch_rules(spark, scratch, window):
+def test_people_lines_stream_matches_batch_rules(spark, scratch):
     landing = f"{scratch}/landing"
     path, ckpt = f"{scratch}/checked", checkpoint_path(scratch, "checked")
     schema = "file_name string, line_no bigint, name string, age string, role string"
@@ -81,10 +80,9 @@ def test_people_lines_stream_matches_batch_rules(spark, scratch, window):
     lines_schema = spark.createDataFrame([], schema).schema
     query = checked_lines_stream(
         spark, landing, lines_schema, path, ckpt, PEOPLE_INT_FIELDS, PEOPLE_LINE_HEADER, max_files_per_trigger=1,
-        redelivery_window=window,
     )
     run_until_caught_up(query)
-    load, rejects = read_checked_lines(spark, path, PEOPLE_LINE_COLUMNS, PEOPLE_INT_FIELDS)
+    load, rejects = read_checked_lines(spark, path, lines_schema, PEOPLE_INT_FIELDS)
     assert sorted(map(tuple, load.collect()), key=repr) == sorted(
         [("f1.csv", 2, "Ann", 28, "Clerk"), ("f1.csv", 4, "Cy", None, "Nurse"), ("f2.csv", 2, "Di", 31, None)], key=repr
     )
@@ -94,10 +92,10 @@ def test_people_lines_stream_matches_batch_rules(spark, scratch, window):
     spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(landing)
     run_until_caught_up(
         checked_lines_stream(
-            spark, landing, lines_schema, path, ckpt, PEOPLE_INT_FIELDS, PEOPLE_LINE_HEADER, redelivery_window=window
+            spark, landing, lines_schema, path, ckpt, PEOPLE_INT_FIELDS, PEOPLE_LINE_HEADER
         )
     )
-    load, rejects = read_checked_lines(spark, path, PEOPLE_LINE_COLUMNS, PEOPLE_INT_FIELDS)
+    load, rejects = read_checked_lines(spark, path, lines_schema, PEOPLE_INT_FIELDS)
     assert load.count() == 3 and rejects.count() == 1
     assert load.where(F.col("name") == "Ann").count() == 1
 
