@@ -262,6 +262,47 @@ def numbers_silver_unique(
     return refresh_layers(spark, read_feed(spark, tables_dir), layers, root)[UNIQUE]
 
 
+GOLD = "gold_numbers"
+
+
+def daily_activity(silver: DataFrame) -> DataFrame:
+    """Rows and distinct ids per sending system and UTC day of emission.
+
+    Replays and double deliveries raise ``rows`` but not ``records``.  The day
+    does not depend on the session's time zone; rows without an emission time
+    form a day NULL.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("emitted_at") / F.lit(86_400_000_000)).cast("int"))
+    return silver.groupBy("source", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("id").alias("records"),
+        F.max("landed_at").alias("last_landed_at"),
+        F.max("ts").alias("ts"),
+    )
+
+
+DAILY_ACTIVITY_SQL = """
+SELECT source, CAST(emitted_at AS DATE) AS day, count(*) AS rows, count(DISTINCT id) AS records,
+       max(landed_at) AS last_landed_at, TIMESTAMPTZ '2024-06-01 00:00:00+00' AS ts
+FROM number_feed GROUP BY 1, 2
+"""
+
+
+def numbers_gold_layer(
+    spark: SparkSession,
+    tables_dir: str,
+    at: datetime | None = DEFAULT_STAMP,
+    target: str | None = None,
+    storage_base: str | None = None,
+) -> DataFrame:
+    """Refresh a target's layers plus daily activity per sending system; return it as stored."""
+    targets = read_targets(spark, tables_dir)
+    chosen = find_target(targets, target) if target else default_target(targets)
+    root = storage_location(storage_base or work_folder(spark, "numbers_gold"), chosen.storage_root)
+    layers = number_layers(at) + [Layer(GOLD, daily_activity)]
+    return refresh_layers(spark, read_feed(spark, tables_dir), layers, root)[GOLD]
+
+
 def numbers_bronze_layer(
     spark: SparkSession, tables_dir: str, at: datetime | None = DEFAULT_STAMP, root: str | None = None
 ) -> DataFrame:

@@ -22,6 +22,7 @@ JOBS_WITH_SQL = [
     (numbers.numbers_refresh_all_targets, numbers.ALL_TARGETS_SQL),
     (numbers.numbers_publish_schema, numbers.FEED_SILVER_SQL),
     (numbers.numbers_silver_unique, numbers.UNIQUE_SILVER_SQL),
+    (numbers.numbers_gold_layer, numbers.DAILY_ACTIVITY_SQL),
     (people.people_age_report, people.AGE_GROUP_COUNTS_SQL),
     (people.people_age_groups_parquet, people.PEOPLE_AGE_GROUPS_SQL),
     (people.people_age_groups_table, people.PEOPLE_AGE_GROUPS_SQL),
@@ -75,6 +76,7 @@ ODD_JOBS = [
     (people_text.people_text_rejects, people_text.PEOPLE_TEXT_REJECTS_SQL),
     (numbers.numbers_layer_refresh, numbers.FEED_SILVER_SQL),
     (numbers.numbers_silver_unique, numbers.UNIQUE_SILVER_SQL),
+    (numbers.numbers_gold_layer, numbers.DAILY_ACTIVITY_SQL),
     (numbers.feed_rows_per_file, numbers.FEED_ROWS_PER_FILE_SQL),
     (numbers.feed_replayed_files, numbers.FEED_REPLAYED_FILES_SQL),
     (people_text.people_lines_file_summary, people_text.PEOPLE_LINES_FILE_SUMMARY_SQL),
