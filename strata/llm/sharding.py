@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -41,7 +42,7 @@ def shard_documents(docs: DataFrame, shards: int = 8, bucket_bytes: int = 32 <<
         at = key[0].as_py()
         rows = rows.drop_columns(["_bucket"])
         # A repeated task may receive its rows in another order; sort them before the dice are thrown.
-        rows = rows.take(pa.compute.sort_indices(rows.select(["doc_id", "text"]), [("doc_id", "ascending"), ("text", "ascending")]))
+        rows = rows.take(pc.sort_indices(rows, [("doc_id", "ascending"), ("text", "ascending")]))
         order = np.arange(rows.num_rows)
         np.random.default_rng([seed, at]).shuffle(order)
         place = starts[at] + np.arange(rows.num_rows)
