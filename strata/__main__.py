@@ -2,6 +2,7 @@
 
     python -m strata people.people_age_report --tables /data/tables
     python -m strata numbers.numbers_layer_refresh --tables /data/tables --out /data/out/silver
+    python -m strata deployment.run_deployment --tables /data/tables --target prod
 
 The job is ``<module>.<function>`` under ``strata.jobs``.  Its result is
 shown (``--show`` rows) or, with ``--out``, written as Parquet.  Loads are stamped
@@ -15,15 +16,17 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
+from strata.jobs.stamps import load_instant
 from strata.session import build_session, shared_root
 from strata.sinks import parquet_overwrite
 
 
-JOB_MODULES = ("people", "people_text", "numbers", "tables")
+JOB_MODULES = ("people", "people_text", "numbers", "feed_history", "deployment", "tables")
 
 
 def list_jobs() -> list[str]:
@@ -60,6 +63,8 @@ def main(argv: list[str] | None = None) -> None:
     if not args.job or not args.tables:
         parser.error("name a job and --tables")
 
+    logging.basicConfig()
+    logging.getLogger("strata").setLevel(logging.INFO)
     module_name, _, function_name = args.job.rpartition(".")
     if not module_name:
         parser.error("name the job as <module>.<function>")
@@ -72,7 +77,7 @@ def main(argv: list[str] | None = None) -> None:
         parser.error(f"{args.job} has no option for {', '.join(sorted(unknown))}")
     if "at" in takes:
         # One instant for the whole run, whatever the number of layers and actions.
-        options["at"] = (args.at or datetime.now(timezone.utc)).astimezone(timezone.utc)
+        options["at"] = load_instant(args.at).astimezone(timezone.utc)
     if "storage_base" in takes:
         options.setdefault("storage_base", f"{shared_root(spark).rsplit('/', 1)[0]}/strata-storage")
     result = job(spark, args.tables, **options)

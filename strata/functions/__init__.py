@@ -5,7 +5,7 @@ code generation; none evaluates Python per row.
 """
 
 from strata.functions.numbers import scaled
-from strata.functions.stamps import stamp_value
+from strata.functions.stamps import stamp_value, utc_day
 from strata.functions.text import ascii_blank_trim, int_text_is_valid, int_text_value, name_key
 from strata.functions.thresholds import below_threshold, threshold_label
 
@@ -18,4 +18,5 @@ __all__ = [
     "scaled",
     "stamp_value",
     "threshold_label",
+    "utc_day",
 ]

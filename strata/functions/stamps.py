@@ -22,3 +22,8 @@ def stamp_value(at: datetime | None = None) -> Column:
     if at.tzinfo is None:
         raise ValueError("a fixed stamp must be timezone-aware")
     return F.lit(at).cast("timestamp")
+
+
+def utc_day(col: str) -> Column:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))

@@ -5,17 +5,13 @@ ASCII spaces and tabs, it is empty (the value is NULL) or an optional ``+`` or
 ``-`` followed by ASCII digits whose value fits the target type.  Everything
 else -- decimals, exponents, hex, words, non-ASCII digits, other blanks such
 as a non-breaking space, values out of range -- is rejected rather than
-coerced.  A name key folds spellings of one name together for comparison.
+coerced.  A name key makes spellings of one name compare as equal.
 """
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 # Characters stripped from both ends of a landed field: space and tab only.
 ASCII_BLANKS = " \t"
@@ -51,20 +47,10 @@ NAME_BLANKS = " \t\r\n"
 
 
 def name_key(col: str | Column) -> Column:
-    """A comparison key for names: blanks trimmed, Unicode NFC, lower case.
+    """A name without surrounding blanks, in a collation that folds its spellings together.
 
-    Spellings of one name that differ only in case, surrounding blanks, or
-    composed versus decomposed accents share a key.  Spark has no Unicode
-    normalization of its own, so this is a vectorized (Arrow-batched) Python
-    function; apply it after reducing to distinct names, so it runs once per
-    spelling rather than once per row.
+    Spellings that differ only in case, or in composed versus decomposed
+    accents, compare and group as equal.
     """
-    blanks = NAME_BLANKS
-
-    # Defined here so that it is shipped to the executors by value: the
-    # Python workers need only the standard library, not this package.
-    def keys(names: pd.Series) -> pd.Series:
-        return names.map(lambda s: unicodedata.normalize("NFC", s.strip(blanks)).lower(), na_action="ignore")
-
     c = F.col(col) if isinstance(col, str) else col
-    return F.pandas_udf(keys, StringType())(c)
+    return F.collate(F.trim(c, F.lit(NAME_BLANKS)), "UNICODE_CI")

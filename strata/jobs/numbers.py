@@ -13,11 +13,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.jobs.stamps import DEFAULT_STAMP
+from strata.functions import utc_day
+from strata.jobs.stamps import load_instant
 from strata.operators import count_by, preview, scale_column, stamp_rows
 from strata.plans import (
     Layer,
     Target,
+    counted_layers,
     default_target,
     find_target,
     layer_path,
@@ -43,6 +45,7 @@ _STAMP_SQL = "TIMESTAMPTZ '2024-06-01 00:00:00+00'"
 
 def number_layers(at: datetime | None) -> list[Layer]:
     """Bronze: the source plus load stamp ``ts``; silver: bronze plus ``double_id``."""
+    at = load_instant(at)
     return [
         Layer(BRONZE, lambda src: stamp_rows(src, "ts", at)),
         Layer(SILVER, lambda bronze: scale_column(bronze, "id", ID_FACTOR, "double_id")),
@@ -60,11 +63,20 @@ def read_targets(spark: SparkSession, tables_dir: str) -> list[Target]:
 
 
 def refresh_target(
-    spark: SparkSession, source: DataFrame, target: Target, storage_base: str, at: datetime | None
+    spark: SparkSession, source: DataFrame, target: Target, storage_base: str, at: datetime | None, fmt: str = "parquet"
 ) -> dict[str, DataFrame]:
     """Refresh the numbers layers of one target under its own storage root."""
     root = storage_location(storage_base, target.storage_root)
-    return refresh_layers(spark, source, number_layers(at), root)
+    return refresh_layers(spark, source, number_layers(at), root, fmt)
+
+
+def refresh_and_count(
+    spark: SparkSession, source: DataFrame, target: Target, storage_base: str, at: datetime | None, fmt: str = "parquet"
+) -> dict[str, int]:
+    """Refresh one target and return the rows of each stored table, counted while writing."""
+    layers, counts = counted_layers(number_layers(at))
+    refresh_layers(spark, source, layers, storage_location(storage_base, target.storage_root), fmt)
+    return {name: seen.get["rows"] for name, seen in counts.items()}
 
 
 STAMPED_IDS_SQL = f"""
@@ -73,10 +85,10 @@ SELECT CAST(unnest(range(0, (SELECT count(*) FROM number_feed))) AS BIGINT) AS i
 
 
 def stamped_id_job(
-    spark: SparkSession, tables_dir: str, at: datetime | None = DEFAULT_STAMP, show: bool = True
+    spark: SparkSession, tables_dir: str, at: datetime | None = None, show: bool = True
 ) -> DataFrame:
     """Ids 0..N-1, N the number feed's row count, all with one stamp; stores nothing."""
-    ids = stamp_rows(sized_range(spark, read_feed(spark, tables_dir)).toDF("id"), "ts", at)
+    ids = stamp_rows(sized_range(spark, read_feed(spark, tables_dir)).toDF("id"), "ts", load_instant(at))
     if show:
         preview(ids).show()
     return ids
@@ -180,7 +192,7 @@ FROM (SELECT CAST(unnest(range(0, (SELECT count(*) FROM number_feed))) AS BIGINT
 def numbers_range_refresh(
     spark: SparkSession,
     tables_dir: str,
-    at: datetime | None = DEFAULT_STAMP,
+    at: datetime | None = None,
     root: str | None = None,
     target: str | None = None,
     storage_base: str | None = None,
@@ -207,7 +219,7 @@ FEED_BRONZE_SQL = f"SELECT id, source, emitted_at, landed_at, file_name, {_STAMP
 def numbers_layer_refresh(
     spark: SparkSession,
     tables_dir: str,
-    at: datetime | None = DEFAULT_STAMP,
+    at: datetime | None = None,
     target: str | None = None,
     storage_base: str | None = None,
 ) -> DataFrame:
@@ -244,7 +256,7 @@ FROM number_feed GROUP BY id, source, emitted_at, file_name
 def numbers_silver_unique(
     spark: SparkSession,
     tables_dir: str,
-    at: datetime | None = DEFAULT_STAMP,
+    at: datetime | None = None,
     target: str | None = None,
     storage_base: str | None = None,
 ) -> DataFrame:
@@ -272,8 +284,7 @@ def daily_activity(silver: DataFrame) -> DataFrame:
     does not depend on the session's time zone; rows without an emission time
     form a day NULL.
     """
-    day = F.date_from_unix_date(F.floor(F.unix_micros("emitted_at") / F.lit(86_400_000_000)).cast("int"))
-    return silver.groupBy("source", day.alias("day")).agg(
+    return silver.groupBy("source", utc_day("emitted_at").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct("id").alias("records"),
         F.max("landed_at").alias("last_landed_at"),
@@ -291,7 +302,7 @@ FROM number_feed GROUP BY 1, 2
 def numbers_gold_layer(
     spark: SparkSession,
     tables_dir: str,
-    at: datetime | None = DEFAULT_STAMP,
+    at: datetime | None = None,
     target: str | None = None,
     storage_base: str | None = None,
 ) -> DataFrame:
@@ -304,19 +315,19 @@ def numbers_gold_layer(
 
 
 def numbers_bronze_layer(
-    spark: SparkSession, tables_dir: str, at: datetime | None = DEFAULT_STAMP, root: str | None = None
+    spark: SparkSession, tables_dir: str, at: datetime | None = None, root: str | None = None
 ) -> DataFrame:
     """The feed landed unchanged with one load stamp, stored as bronze_numbers."""
     root = root or work_folder(spark, "numbers_bronze")
-    return bronze_ingest(read_feed(spark, tables_dir), root, BRONZE, "ts", at)
+    return bronze_ingest(read_feed(spark, tables_dir), root, BRONZE, "ts", load_instant(at))
 
 
 def numbers_silver_layer(
-    spark: SparkSession, tables_dir: str, at: datetime | None = DEFAULT_STAMP, root: str | None = None
+    spark: SparkSession, tables_dir: str, at: datetime | None = None, root: str | None = None
 ) -> DataFrame:
     """Stored bronze plus twice the id, stored as silver_numbers."""
     root = root or work_folder(spark, "numbers_silver")
-    bronze_ingest(read_feed(spark, tables_dir), root, BRONZE, "ts", at)
+    bronze_ingest(read_feed(spark, tables_dir), root, BRONZE, "ts", load_instant(at))
     return silver_enrich(spark, root, BRONZE, SILVER, number_layers(at)[1].build)
 
 
@@ -358,7 +369,7 @@ def numbers_target_isolation(spark: SparkSession, tables_dir: str, storage_base:
     base = storage_base or work_folder(spark, "numbers_targets")
     feed = read_feed(spark, tables_dir)
     dev, prod = find_target(targets, "dev"), find_target(targets, "prod")
-    first = DEFAULT_STAMP
+    first = load_instant()
     # dev and prod share nothing, so their first refreshes run side by side;
     # dev's second refresh then replaces its first.
     run_side_by_side(
@@ -386,7 +397,7 @@ FROM targets t CROSS JOIN (VALUES ('bronze'), ('silver')) l(layer)
 def numbers_refresh_all_targets(
     spark: SparkSession,
     tables_dir: str,
-    at: datetime | None = DEFAULT_STAMP,
+    at: datetime | None = None,
     storage_base: str | None = None,
     max_parallel: int = 8,
 ) -> DataFrame:
@@ -397,40 +408,28 @@ def numbers_refresh_all_targets(
     jobs side by side); within a target the layers stay in order.  A failing
     layer stops that target's later layers; the other targets are still
     refreshed, and the job then raises: the one failure as it was, or
-    several as :class:`~strata.plans.TasksFailedError` keyed by target.  Row
-    counts are read back from the stored Parquet footers.
+    several as :class:`~strata.plans.TasksFailedError` keyed by target.  Rows
+    are counted while they are written.
     """
+    at = load_instant(at)
     targets = read_targets(spark, tables_dir)
     base = storage_base or work_folder(spark, "numbers_all_targets")
     feed = read_feed(spark, tables_dir)
-    run_side_by_side(
-        {t.target: (lambda t=t: refresh_target(spark, feed, t, base, at)) for t in targets}, max_parallel
+    rows = run_side_by_side(
+        {t.target: (lambda t=t: refresh_and_count(spark, feed, t, base, at)) for t in targets}, max_parallel
     )
-    counted = []
-    for target in targets:
-        root = storage_location(base, target.storage_root)
-        for layer, table in LAYER_NAMES.items():
-            logical = target.storage_root.rstrip("/") + "/" + table
-            counted.append(
-                spark.read.parquet(layer_path(root, table))
-                .agg(F.count(F.lit(1)).alias("rows"))
-                .select(
-                    F.lit(target.target).alias("target"),
-                    F.lit(layer).alias("layer"),
-                    F.lit(logical).alias("storage_path"),
-                    "rows",
-                )
-            )
-    report = counted[0]
-    for part in counted[1:]:
-        report = report.unionByName(part)
-    return report
+    report = [
+        (t.target, layer, f"{t.storage_root.rstrip('/')}/{table}", rows[t.target][table])
+        for t in targets
+        for layer, table in LAYER_NAMES.items()
+    ]
+    return spark.createDataFrame(report, "target string, layer string, storage_path string, rows bigint")
 
 
 def numbers_publish_schema(
     spark: SparkSession,
     tables_dir: str,
-    at: datetime | None = DEFAULT_STAMP,
+    at: datetime | None = None,
     target: str | None = None,
     storage_base: str | None = None,
 ) -> DataFrame:
@@ -457,7 +456,7 @@ def numbers_publish_schema(
 def numbers_publish_catalog(
     spark: SparkSession,
     tables_dir: str,
-    at: datetime | None = DEFAULT_STAMP,
+    at: datetime | None = None,
     target: str | None = None,
     storage_base: str | None = None,
 ) -> DataFrame:
@@ -501,7 +500,7 @@ def table_export_download(
     spark: SparkSession,
     tables_dir: str,
     export_dir: str | None = None,
-    at: datetime | None = DEFAULT_STAMP,
+    at: datetime | None = None,
     fmt: str = "csv",
     storage_base: str | None = None,
 ) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from strata.functions import name_key
-from strata.jobs.stamps import DEFAULT_STAMP
+from strata.functions.text import NAME_BLANKS
+from strata.jobs.stamps import load_instant
 from strata.operators import (
     bucket_by_threshold,
     count_by,
@@ -69,7 +70,7 @@ def people_age_report(
     spark: SparkSession,
     tables_dir: str,
     fmt: str = "delta",
-    fallback: str | None = "parquet",
+    fallback: str | None = None,
     display: Callable[[DataFrame], None] | None = _show,
     folder: str | None = None,
 ) -> DataFrame:
@@ -114,7 +115,7 @@ def people_age_groups_table(
     spark: SparkSession,
     tables_dir: str,
     fmt: str = "delta",
-    fallback: str | None = "parquet",
+    fallback: str | None = None,
     path: str | None = None,
 ) -> DataFrame:
     """The labelled people rows after a table overwrite, read back in the format used."""
@@ -183,9 +184,9 @@ def name_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 NAME_SPELLING_VARIANTS_SQL = """
 WITH per_name AS (SELECT name, count(*) AS c FROM people WHERE name IS NOT NULL GROUP BY name)
-SELECT lower(nfc_normalize(trim(name, ' ' || chr(9) || chr(13) || chr(10)))) AS name_key,
+SELECT min(trim(name, ' ' || chr(9) || chr(13) || chr(10))) AS name_key,
        count(*) AS spellings, sum(c) AS rows
-FROM per_name GROUP BY 1 HAVING count(*) > 1
+FROM per_name GROUP BY lower(nfc_normalize(trim(name, ' ' || chr(9) || chr(13) || chr(10)))) HAVING count(*) > 1
 """
 
 
@@ -195,16 +196,17 @@ def name_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     Spellings that differ only in case, surrounding blanks or composed
     versus decomposed accents share a key (:func:`strata.functions.name_key`).
     Per key with more than one spelling: the spellings and the rows they
-    hold.  People are first counted per raw name -- a partial aggregate, so
-    a name holding a large share of the rows costs one row per task -- and
-    only those distinct names reach the Python key function.
+    hold; the first spelling in byte order, without blanks around it, stands
+    for the key.  People are first counted per raw name -- a partial aggregate,
+    so a name holding a large share of the rows costs one row per task.
     """
     per_name = count_by(read_people(spark, tables_dir).select("name").where(F.col("name").isNotNull()), "name")
-    keyed = per_name.select(name_key("name").alias("name_key"), "count")
-    variants = keyed.groupBy("name_key").agg(
-        F.count(F.lit(1)).alias("spellings"), F.sum("count").cast("bigint").alias("rows")
+    variants = per_name.groupBy(name_key("name").alias("folded")).agg(
+        F.min(F.trim("name", F.lit(NAME_BLANKS))).alias("name_key"),
+        F.count(F.lit(1)).alias("spellings"),
+        F.sum("count").cast("bigint").alias("rows"),
     )
-    return variants.where(F.col("spellings") > 1)
+    return variants.where(F.col("spellings") > 1).drop("folded")
 
 
 AGE_COUNTS_SQL = "SELECT age, count(*) AS count FROM people GROUP BY age"
@@ -230,6 +232,7 @@ def age_threshold_sweep(spark: SparkSession, tables_dir: str, lowest: int = 0, h
 
 def people_layers(at: datetime | None) -> list[Layer]:
     """Bronze lands people with a load stamp; silver adds the age group."""
+    at = load_instant(at)
     return [
         Layer("bronze_people", lambda src: stamp_rows(src, "ts", at)),
         Layer("silver_people", label_age_groups),
@@ -244,7 +247,7 @@ FROM people
 
 
 def people_layer_refresh(
-    spark: SparkSession, tables_dir: str, at: datetime | None = DEFAULT_STAMP, root: str | None = None
+    spark: SparkSession, tables_dir: str, at: datetime | None = None, root: str | None = None
 ) -> DataFrame:
     """Refresh bronze and silver people under ``root``; return stored silver."""
     root = root or work_folder(spark, "people_layers")

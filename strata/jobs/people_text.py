@@ -11,9 +11,12 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from strata.jobs.people import AGE_THRESHOLD, EXPERIENCED, YOUNG, label_age_groups
-from strata.jobs.stamps import DEFAULT_STAMP
+from strata.jobs.stamps import load_instant
 from strata.operators import (
     LINE_STATUS,
     bucket_counts,
@@ -26,12 +29,23 @@ from strata.operators.landed_text import rejects_view, typed_view
 from strata.plans import Layer, refresh_layers
 from strata.session import work_folder
 from strata.sources import read_table
+from strata.streaming import landed_stream, latest_rows_stream
+from strata.streaming.landed_text import checked_schema
 
 # The header line of every landed people file, field by field.
 PEOPLE_LINE_HEADER = {"name": "name", "age": "age", "role": "role"}
 # Landed fields that must parse as integers, with their declared type.
 PEOPLE_INT_FIELDS = {"age": "int"}
-PEOPLE_LINE_COLUMNS = ["file_name", "line_no", "name", "age", "role"]
+PEOPLE_LINE_SCHEMA = StructType(
+    [
+        StructField("file_name", StringType()),
+        StructField("line_no", LongType()),
+        StructField("name", StringType()),
+        StructField("age", StringType()),
+        StructField("role", StringType()),
+    ]
+)
+PEOPLE_LINE_COLUMNS = PEOPLE_LINE_SCHEMA.names
 
 # Lines of people_lines that are not header lines, once each, with the
 # trimmed age text; shared by the load, quarantine and report below.
@@ -90,6 +104,7 @@ def people_text_age_report(spark: SparkSession, tables_dir: str, folder: str | N
 def people_lines_layers(at: datetime | None) -> list[Layer]:
     """Raw lines with a stamp, their check (split by status), typed silver."""
     raw = PEOPLE_LINE_COLUMNS + ["ts"]
+    at = load_instant(at)
     return [
         Layer("bronze_people_lines", lambda src: stamp_rows(src, "ts", at)),
         Layer(
@@ -109,7 +124,7 @@ PEOPLE_LINES_SILVER_SQL = (
 
 
 def people_lines_layer_refresh(
-    spark: SparkSession, tables_dir: str, at: datetime | None = DEFAULT_STAMP, root: str | None = None
+    spark: SparkSession, tables_dir: str, at: datetime | None = None, root: str | None = None
 ) -> DataFrame:
     """Refresh raw bronze, the checked lines and typed silver; return stored silver.
 
@@ -156,3 +171,35 @@ def people_lines_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     lines = read_table(spark, tables_dir, "people_lines").select(*PEOPLE_LINE_COLUMNS)
     return landed_file_summary(lines, PEOPLE_INT_FIELDS, PEOPLE_LINE_HEADER)
+
+
+def first_landings(deliveries: DataFrame) -> DataFrame:
+    """When each landed file first arrived; a file delivered again keeps its first instant."""
+    return deliveries.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+
+
+CURRENT_ROSTER_SQL = (
+    _CHECKED_LINES_SQL
+    + """, arrived AS (SELECT file_name, min(landed_at) AS landed_at FROM people_deliveries GROUP BY file_name)
+SELECT name, age_value AS age, role, file_name, line_no, landed_at
+FROM typed LEFT JOIN arrived USING (file_name) WHERE is_valid
+QUALIFY row_number() OVER (
+  PARTITION BY name ORDER BY landed_at DESC NULLS LAST, file_name DESC NULLS LAST, line_no DESC NULLS LAST,
+                             age_value DESC NULLS LAST, role DESC NULLS LAST) = 1
+"""
+)
+
+
+def people_roster_stream(
+    spark: SparkSession, checked_path: str, deliveries: DataFrame, path: str, checkpoint: str, **limits: int
+) -> StreamingQuery:
+    """Keep one current row per person name at ``path``: the line that arrived last.
+
+    The stream follows the table of checked lines at ``checked_path``, whose
+    rejected lines stay there as the quarantine.
+    """
+    schema = checked_schema(spark, PEOPLE_LINE_SCHEMA, PEOPLE_INT_FIELDS)
+    valid = typed_view(landed_stream(spark, checked_path, schema, **limits), PEOPLE_LINE_COLUMNS, PEOPLE_INT_FIELDS)
+    arrived = valid.join(first_landings(deliveries), "file_name", "left")
+    order = ["landed_at", "file_name", "line_no", "age", "role"]
+    return latest_rows_stream(arrived, "name", order, path, checkpoint)

@@ -1,8 +1,18 @@
-"""Stamp instants used by the jobs."""
+"""The instant that a job stamps its rows with."""
 
+from __future__ import annotations
+
+import os
 from datetime import datetime, timezone
 
-# Jobs stamp loads with this fixed instant unless given another one, so a
-# rerun stores identical tables and results can be compared across runs.
-# Pass ``at=None`` to stamp with the start time of the load instead.
-DEFAULT_STAMP = datetime(2024, 6, 1, tzinfo=timezone.utc)
+
+def load_instant(at: datetime | None = None) -> datetime:
+    """``at``, or else the start of the run, fixed once for all its layers and actions.
+
+    The environment variable ``SOURCE_DATE_EPOCH`` (seconds since 1970) stands
+    in for the clock where reruns must store identical tables.
+    """
+    if at is not None:
+        return at
+    fixed = os.environ.get("SOURCE_DATE_EPOCH")
+    return datetime.fromtimestamp(int(fixed), timezone.utc) if fixed else datetime.now(timezone.utc)

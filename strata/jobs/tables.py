@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.jobs.stamps import DEFAULT_STAMP
+from strata.jobs.stamps import load_instant
 from strata.operators import bucket_counts, count_by, preview, rename_columns, scale_column, stamp_rows
 from strata.plans import Layer, materialize, read_upstream, refresh_layers, run_side_by_side
 from strata.plans.layers import bronze_ingest, silver_enrich
@@ -86,31 +86,31 @@ def events_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 ORDERS_LOAD_STAMP_SQL = f"SELECT o_orderkey, {_STAMP_SQL} AS loaded_at FROM orders"
 
 
-def orders_load_stamp(spark: SparkSession, tables_dir: str, at: datetime | None = DEFAULT_STAMP) -> DataFrame:
+def orders_load_stamp(spark: SparkSession, tables_dir: str, at: datetime | None = None) -> DataFrame:
     """Every order key with one load instant."""
-    return stamp_rows(read_table(spark, tables_dir, "orders").select("o_orderkey"), "loaded_at", at)
+    return stamp_rows(read_table(spark, tables_dir, "orders").select("o_orderkey"), "loaded_at", load_instant(at))
 
 
 EVENTS_BRONZE_SQL = f"SELECT *, {_STAMP_SQL} AS loaded_at FROM events"
 
 
 def events_bronze_landing(
-    spark: SparkSession, tables_dir: str, at: datetime | None = DEFAULT_STAMP, root: str | None = None
+    spark: SparkSession, tables_dir: str, at: datetime | None = None, root: str | None = None
 ) -> DataFrame:
     """Events landed as bronze with a ``loaded_at`` stamp; their own ``ts`` is kept."""
     root = root or work_folder(spark, "events_bronze")
-    return bronze_ingest(read_table(spark, tables_dir, "events"), root, "bronze_events", "loaded_at", at)
+    return bronze_ingest(read_table(spark, tables_dir, "events"), root, "bronze_events", "loaded_at", load_instant(at))
 
 
 EVENTS_SILVER_SQL = f"SELECT *, {_STAMP_SQL} AS loaded_at, event_id * 2 AS double_id FROM events"
 
 
 def events_silver_enrich(
-    spark: SparkSession, tables_dir: str, at: datetime | None = DEFAULT_STAMP, root: str | None = None
+    spark: SparkSession, tables_dir: str, at: datetime | None = None, root: str | None = None
 ) -> DataFrame:
     """Stored bronze events plus ``double_id``, stored as silver."""
     root = root or work_folder(spark, "events_silver")
-    bronze_ingest(read_table(spark, tables_dir, "events"), root, "bronze_events", "loaded_at", at)
+    bronze_ingest(read_table(spark, tables_dir, "events"), root, "bronze_events", "loaded_at", load_instant(at))
     return silver_enrich(
         spark, root, "bronze_events", "silver_events", lambda b: scale_column(b, "event_id", 2, "double_id")
     )
@@ -133,7 +133,7 @@ def orders_layer_refresh(spark: SparkSession, tables_dir: str, root: str | None
     root = root or work_folder(spark, "orders_layers")
     orders = read_table(spark, tables_dir, "orders")
     refresh_layers(spark, orders, orders_layers(EARLIER_STAMP), root)
-    return refresh_layers(spark, orders, orders_layers(DEFAULT_STAMP), root)["silver_orders"]
+    return refresh_layers(spark, orders, orders_layers(load_instant()), root)["silver_orders"]
 
 
 ORDERS_COLUMN_SCAN_SQL = "SELECT o_orderkey, o_orderstatus, o_totalprice FROM orders"
@@ -163,7 +163,7 @@ def customer_table_overwrite(
     spark: SparkSession,
     tables_dir: str,
     fmt: str = "delta",
-    fallback: str | None = "parquet",
+    fallback: str | None = None,
     path: str | None = None,
 ) -> DataFrame:
     """Store customers as a table, replace them with nations below 10, read back."""
@@ -181,7 +181,7 @@ def supplier_table_scan(
     spark: SparkSession,
     tables_dir: str,
     fmt: str = "delta",
-    fallback: str | None = "parquet",
+    fallback: str | None = None,
     path: str | None = None,
 ) -> DataFrame:
     """Store suppliers as a table and read its latest state in the format used."""

@@ -4,6 +4,7 @@ from strata.concurrent import TasksFailedError, run_side_by_side
 from strata.plans.layers import (
     Layer,
     bronze_ingest,
+    counted_layers,
     layer_path,
     materialize,
     read_upstream,
@@ -17,6 +18,7 @@ __all__ = [
     "TasksFailedError",
     "Target",
     "bronze_ingest",
+    "counted_layers",
     "default_target",
     "find_target",
     "layer_path",

@@ -11,11 +11,13 @@ lost executor re-runs only the current layer's tasks.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.errors import InvalidNameError, LayerFailedError
@@ -100,6 +102,17 @@ def silver_enrich(
     return read_upstream(spark, root, name, fmt)
 
 
+def counted_layers(layers: Sequence[Layer]) -> tuple[list[Layer], dict[str, Observation]]:
+    """The same layers, and for each one an observation of its ``rows``, filled when it is written."""
+    counts = {layer.name: Observation(f"{layer.name}_{uuid.uuid4().hex[:8]}") for layer in layers}
+
+    def counted(layer: Layer) -> Layer:
+        rows = F.count(F.lit(1)).alias("rows")
+        return replace(layer, build=lambda upstream: layer.build(upstream).observe(counts[layer.name], rows))
+
+    return [counted(layer) for layer in layers], counts
+
+
 def refresh_layers(
     spark: SparkSession,
     source: DataFrame,

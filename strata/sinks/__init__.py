@@ -2,7 +2,7 @@
 
 from strata.sinks.catalog import check_identifier, publish_tables, qualified_name
 from strata.sinks.export import EXPORT_TIMESTAMP_FORMAT, export_tables
-from strata.sinks.files import assert_not_reading, parquet_overwrite, table_overwrite
+from strata.sinks.files import assert_not_reading, parquet_overwrite, replace_partitions, table_overwrite
 
 __all__ = [
     "EXPORT_TIMESTAMP_FORMAT",
@@ -12,5 +12,6 @@ __all__ = [
     "parquet_overwrite",
     "publish_tables",
     "qualified_name",
+    "replace_partitions",
     "table_overwrite",
 ]

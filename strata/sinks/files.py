@@ -11,9 +11,11 @@ JDBC source) are not checked.
 from __future__ import annotations
 
 import logging
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strata.errors import FormatUnavailableError, SelfOverwriteError
 
@@ -70,6 +72,23 @@ def parquet_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()
     return path
 
 
+def replace_partitions(df: DataFrame, path: str, column: str, held: Sequence, gone: Sequence = ()) -> str:
+    """Replace some partitions of a Parquet table and leave all others as they are.
+
+    ``df`` holds all rows of the partitions whose ``column`` is in ``held``;
+    those in ``gone`` are left without rows.  Repeating a call that failed
+    part way gives the same table.  Rows are gathered by partition first, so
+    that each one gets few files; adaptive execution splits large ones.
+    Returns ``path``.
+    """
+    assert_not_reading(df, path)
+    rows = df.where(F.col(column).isin(*held)).hint("rebalance", column)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    for value in gone:
+        df.drop(column).where(F.lit(False)).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+    return path
+
+
 def _missing_source(exc: BaseException) -> bool:
     return _MISSING_SOURCE in str(exc)
 
@@ -82,11 +101,15 @@ def table_overwrite(df: DataFrame, path: str, fmt: str = "delta", fallback: str
     before anything is written.  That failure is raised as
     :class:`FormatUnavailableError` unless ``fallback`` names another format,
     in which case the table is written in that format, a warning is logged and
-    the fallback is returned.  Any other failure propagates unchanged.
+    the fallback is returned.  The environment variable
+    ``STRATA_TABLE_FALLBACK`` names one for a whole installation.  Any other
+    failure propagates unchanged.
     """
+    fallback = fallback or os.environ.get("STRATA_TABLE_FALLBACK")
     assert_not_reading(df, path)
     try:
         df.write.format(fmt).mode("overwrite").save(path)
+        log.info("wrote %s as %r", path, fmt)
         return fmt
     except Exception as exc:
         if not _missing_source(exc):

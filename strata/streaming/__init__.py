@@ -14,12 +14,13 @@ from strata.streaming.layers import (
     silver_stream,
     stream_layer,
 )
-from strata.streaming.landed_text import checked_lines_stream, read_checked_lines
+from strata.streaming.landed_text import checked_lines_stream, latest_rows_stream, read_checked_lines
 
 __all__ = [
     "bronze_stream",
     "checked_lines_stream",
     "landed_stream",
+    "latest_rows_stream",
     "read_checked_lines",
     "run_until_caught_up",
     "silver_stream",

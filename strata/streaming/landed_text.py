@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from strata.operators.landed_text import LINE_STATUS, rejects_view, split_landed_lines, typed_view
+from strata.sinks import parquet_overwrite
 from strata.sources import parquet_scan
 from strata.streaming.layers import landed_stream, stream_layer
 
@@ -39,6 +41,11 @@ def checked_lines_stream(
     return stream_layer(checked, path, checkpoint, partition_by=[LINE_STATUS], processing_time=processing_time)
 
 
+def checked_schema(spark: SparkSession, schema: StructType, int_fields: Mapping[str, str]) -> StructType:
+    """Schema of the table that a checked-lines stream writes from lines of ``schema``."""
+    return split_landed_lines(spark.createDataFrame([], schema), int_fields).schema
+
+
 def read_checked_lines(
     spark: SparkSession, path: str, schema: StructType, int_fields: Mapping[str, str]
 ) -> tuple[DataFrame, DataFrame]:
@@ -47,6 +54,29 @@ def read_checked_lines(
     ``schema`` is that of the landed lines.  A table without any line yet, as
     when only header lines landed, gives two empty results.
     """
-    checked = split_landed_lines(spark.createDataFrame([], schema), int_fields).schema
-    stored = parquet_scan(spark, path, schema=checked)
+    stored = parquet_scan(spark, path, schema=checked_schema(spark, schema, int_fields))
     return typed_view(stored, schema.names, int_fields), rejects_view(stored, schema.names)
+
+
+def latest_rows_stream(
+    rows: DataFrame, key: str, order: Sequence[str], path: str, checkpoint: str, processing_time: str | None = None
+) -> StreamingQuery:
+    """Keep the latest row of each ``key`` at ``path`` while ``rows``, a stream, brings new ones.
+
+    Latest is the greatest by ``order``, NULL lowest and text by its UTF-8
+    bytes, so neither repeated rows nor their order of arrival matter.  The
+    result has ``key`` and the columns of ``order``.  The state holds one row
+    per key; each micro-batch replaces the stored table with it, and one that
+    failed is repeated from the checkpoint.  Rows are reduced before the
+    shuffle, so a key with a large share of them costs one row per task.
+    """
+    latest = rows.groupBy(key).agg(F.max(F.struct(*order)).alias("latest")).select(key, "latest.*")
+    # A table for readers that come before the first rows.
+    rows.sparkSession.createDataFrame([], latest.schema).write.mode("ignore").parquet(path)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        parquet_overwrite(batch, path)
+
+    writer = latest.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(store)
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()

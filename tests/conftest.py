@@ -20,11 +20,13 @@ from pyspark.sql import SparkSession
 # Spark returns timestamps in the Python process's local zone; pin it to UTC
 # so that collected instants compare as written.
 os.environ["TZ"] = "UTC"
+# Loads are stamped with one fixed instant, 2024-06-01 00:00 UTC.
+os.environ["SOURCE_DATE_EPOCH"] = "1717200000"
 time.tzset()
 
 TABLES = [
     "region", "nation", "customer", "supplier", "part", "orders", "lineitem", "events",
-    "people", "people_lines", "number_feed", "targets",
+    "people", "people_lines", "people_deliveries", "number_feed", "feed_withdrawals", "targets",
 ]
 
 
@@ -68,6 +70,11 @@ def spark() -> SparkSession:
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def no_table_fallback(monkeypatch):
+    monkeypatch.delenv("STRATA_TABLE_FALLBACK", raising=False)
+
+
 @pytest.fixture()
 def scratch(tmp_path) -> str:
     return str(tmp_path)

@@ -106,6 +106,5 @@ def test_name_key_groups_spelling_variants(spark):
     # Made-up spellings of one name: case, blanks, composed and decomposed accents.
     names = ["Zo\u00eb Ames", "zo\u00eb ames", "  Zo\u00eb Ames\t", "Zoe\u0308 Ames", "ZO\u00cb AMES", "Zoe Ames", None]
     df = spark.createDataFrame([(n,) for n in names], "name string")
-    keys = [r.k for r in df.select(name_key("name").alias("k")).collect()]
-    assert keys[:5] == ["zo\u00eb ames"] * 5
-    assert keys[5] == "zoe ames" and keys[6] is None
+    groups = df.groupBy(name_key("name")).count().collect()
+    assert sorted(r["count"] for r in groups) == [1, 1, 5]

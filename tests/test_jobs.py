@@ -2,7 +2,7 @@
 
 import pytest
 
-from strata.jobs import numbers, people, people_text, tables
+from strata.jobs import deployment, feed_history, numbers, people, people_text, tables
 from tests.conftest import duck_for
 from tests.helpers import assert_same_rows, multiset
 
@@ -23,6 +23,9 @@ JOBS_WITH_SQL = [
     (numbers.numbers_publish_schema, numbers.FEED_SILVER_SQL),
     (numbers.numbers_silver_unique, numbers.UNIQUE_SILVER_SQL),
     (numbers.numbers_gold_layer, numbers.DAILY_ACTIVITY_SQL),
+    (deployment.production_run, deployment.PRODUCTION_RUN_SQL),
+    (feed_history.numbers_incremental_refresh, feed_history.INCREMENTAL_SILVER_SQL),
+    (feed_history.numbers_layer_changes, feed_history.LAYER_CHANGES_SQL),
     (people.people_age_report, people.AGE_GROUP_COUNTS_SQL),
     (people.people_age_groups_parquet, people.PEOPLE_AGE_GROUPS_SQL),
     (people.people_age_groups_table, people.PEOPLE_AGE_GROUPS_SQL),
@@ -62,7 +65,8 @@ JOBS_WITH_SQL = [
 
 
 @pytest.mark.parametrize("job,sql", JOBS_WITH_SQL, ids=[j.__name__ for j, _ in JOBS_WITH_SQL])
-def test_job_matches_sql(spark, small_tables, job, sql):
+def test_job_matches_sql(spark, small_tables, monkeypatch, job, sql):
+    monkeypatch.setenv("STRATA_TABLE_FALLBACK", "parquet")
     assert_same_rows(job(spark, small_tables), duck_for(small_tables), sql)
 
 
@@ -77,6 +81,9 @@ ODD_JOBS = [
     (numbers.numbers_layer_refresh, numbers.FEED_SILVER_SQL),
     (numbers.numbers_silver_unique, numbers.UNIQUE_SILVER_SQL),
     (numbers.numbers_gold_layer, numbers.DAILY_ACTIVITY_SQL),
+    (deployment.production_run, deployment.PRODUCTION_RUN_SQL),
+    (feed_history.numbers_incremental_refresh, feed_history.INCREMENTAL_SILVER_SQL),
+    (feed_history.numbers_layer_changes, feed_history.LAYER_CHANGES_SQL),
     (numbers.feed_rows_per_file, numbers.FEED_ROWS_PER_FILE_SQL),
     (numbers.feed_replayed_files, numbers.FEED_REPLAYED_FILES_SQL),
     (people_text.people_lines_file_summary, people_text.PEOPLE_LINES_FILE_SUMMARY_SQL),
@@ -86,7 +93,8 @@ ODD_JOBS = [
 
 
 @pytest.mark.parametrize("job,sql", ODD_JOBS, ids=[j.__name__ for j, _ in ODD_JOBS])
-def test_job_on_odd_rows(spark, odd_tables, job, sql):
+def test_job_on_odd_rows(spark, odd_tables, monkeypatch, job, sql):
+    monkeypatch.setenv("STRATA_TABLE_FALLBACK", "parquet")
     assert_same_rows(job(spark, odd_tables), duck_for(odd_tables), sql)
 
 

@@ -41,11 +41,9 @@ def test_threshold_sweep_aggregates_before_its_window(spark, small_tables):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
-def test_name_key_runs_on_distinct_names_only(spark, small_tables):
+def test_name_variants_run_without_python(spark, small_tables):
     plan = _plan(people.name_spelling_variants(spark, small_tables))
-    assert plan.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in plan
-    # explain prints parents first: the per-name aggregate sits below the Python step.
-    assert plan.index("ArrowEvalPython") < plan.index("HashAggregate(keys=[name#")
+    assert "EvalPython" not in plan and "partial_count" in plan
 
 
 def test_header_filter_reaches_the_scan(spark, small_tables):

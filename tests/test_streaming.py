@@ -11,6 +11,8 @@ from strata.plans import layer_path
 from strata.streaming import (
     bronze_stream,
     checked_lines_stream,
+    landed_stream,
+    latest_rows_stream,
     read_checked_lines,
     run_until_caught_up,
     silver_stream,
@@ -165,3 +167,24 @@ def test_two_targets_can_stream_at_once(spark, scratch):
             query.stop()
     for target in ("dev", "prod"):
         assert spark.read.parquet(layer_path(f"{scratch}/{target}", "bronze")).count() == 1
+
+
+def test_latest_rows_follow_late_and_repeated_files(spark, scratch):
+    landing, path, ckpt = f"{scratch}/landing", f"{scratch}/latest", checkpoint_path(scratch, "latest")
+    schema = spark.createDataFrame([], "name string, day int, role string").schema
+
+    def land_and_run(*rows):
+        if rows:
+            spark.createDataFrame(rows, schema).write.mode("append").parquet(landing)
+        stream = landed_stream(spark, landing, schema)
+        run_until_caught_up(latest_rows_stream(stream, "name", ["day", "role"], path, ckpt))
+        return {r.name: (r.day, r.role) for r in spark.read.parquet(path).collect()}
+
+    spark.createDataFrame([], schema).write.parquet(landing)
+    assert land_and_run() == {}
+    # Made-up people: a missing name is a name of its own, a missing day comes before all others.
+    assert land_and_run(("Ann", 2, "b"), ("Ann", None, "z"), (None, 1, "a")) == {"Ann": (2, "b"), None: (1, "a")}
+    # A row that arrives late changes nothing, nor does a repeated one; a tie goes by the next column.
+    latest = land_and_run(("Ann", 1, "c"), ("Ann", 2, "b"), (None, 1, "b"), ("Bo", None, None))
+    assert latest == {"Ann": (2, "b"), None: (1, "b"), "Bo": (None, None)}
+    assert land_and_run() == latest
