@@ -148,11 +148,3 @@ def _refined(rows: DataFrame, limits: DataFrame, bits: int) -> DataFrame:
         ),
         "mixing-limits",
     )
-
-
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix with all their columns, each as often as it is taken."""
-    taken = mix_sources(docs, **options).where("copies > 0").select(
-        F.col("doc_id").alias("_taken_id"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy")
-    )
-    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["_taken_id"])).select(*(docs[f"`{c}`"] for c in docs.columns))
