@@ -17,8 +17,14 @@ from strata.sources import read_table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a language that can be told; those without a letter go."""
-    found = language_id.identify_language(language_id.train_language_model(docs))
+    """Documents in a language that can be told; those without a letter go.
+
+    Where no document names its language, there is nothing to learn from and all texts with letters stay.
+    """
+    model = language_id.train_language_model(docs)
+    if model is None:
+        return docs.where(language_id.has_letters("text"))
+    found = language_id.identify_language(model)
     return docs.where(found["lang"] != language_id.UNDETERMINED)
 
 
