@@ -4,6 +4,10 @@ The index holds the position of every benchmark term in every document.  Of each
 benchmark phrase, the rarest terms are looked up first; their postings, moved by
 the term's place in the phrase, agree where the phrase may start.  The other
 terms are then checked at those places only.
+
+Quotes with words replaced, put in or left out are found from what must survive
+in them: two neighbouring words or, in short phrases, a rare one.  The words
+around such a place are then aligned with the phrase.
 """
 
 from __future__ import annotations
@@ -18,6 +22,8 @@ from strata.llm.common import stored
 
 #: Everything between words once A-Z are lower case: ASCII but for digits and letters.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Words of a document that are kept in one row while quotes are aligned.
+STRETCH = 128
 
 
 def split_words(text: str = "text") -> Column:
@@ -33,7 +39,7 @@ class Matches(NamedTuple):
     lengths: DataFrame
     #: Exact phrases: ``doc_id, item, first, last``, the run of document words (from 1) that they cover.
     phrases: DataFrame
-    #: ``doc_id, item`` where as many words of the item as a window has stand close together.
+    #: ``doc_id, item`` where as many words of the item as a window has stand close together; may repeat.
     near: DataFrame
     #: ``item, item_id``: the benchmark rows that ``item`` numbers.
     items: DataFrame
@@ -44,9 +50,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, slack
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``; other columns are not read.  An item shorter than a window is one
-    window; one without words matches nothing.  A match is near if ``window``
-    words of an item lie within ``window + slack`` document words and at least
-    two rare ones keep their distance.  Documents should have distinct ids:
+    window; one without words matches nothing.  A match is near if as many words
+    as a window has stand in the same order in the item and in the document, with
+    at most ``slack`` other words among them in either.  In another order, they
+    match if they lie within ``window + slack`` document words and rare ones keep
+    their distance.  Documents should have distinct ids:
     rows that share one are searched as versions of one document, and those
     without an id are not searched.
     """
@@ -85,8 +93,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, slack
     )
     close = Window.partitionBy("doc_id", "item").orderBy("pos").rangeBetween(1 - window - slack, 0)
     near = matched.withColumn("close", F.size(F.collect_set("at").over(close))).where("close >= need")
+    near = near.select("doc_id", "item").distinct()
+    near = near.unionAll(_altered(docs, postings, words, places, near, window, slack))
     lengths = index.where("term_id IS NULL").select("doc_id", (F.col("pos") - 1).cast("long").alias("n_words"))
-    return Matches(lengths, phrases, near.select("doc_id", "item").distinct(), words.select("item", "item_id"))
+    return Matches(lengths, phrases, near, words.select("item", "item_id"))
 
 
 def _rarest(places: DataFrame) -> DataFrame:
@@ -125,6 +135,105 @@ def _matched(postings: DataFrame, found: DataFrame, places: DataFrame) -> DataFr
     return stored(expected.join(inside, ["doc_id", "pos", "term_id"]).distinct(), "passage-words")
 
 
+def _altered(
+    docs: DataFrame, postings: DataFrame, words: DataFrame, places: DataFrame, known_near: DataFrame, window: int, slack: int
+) -> DataFrame:
+    """Items quoted in order, but for up to ``slack`` words left out and as many put in: ``doc_id, item``.
+
+    Those in ``known_near`` are left out, as they need no alignment.
+
+    The words of a quote have ``need - 1`` steps between them, and at most
+    ``2 * slack`` steps skip a word in the item or in the document.  With more
+    steps than that, two neighbours stay neighbours.  Other items are looked up
+    by their rarest places, all but ``need - 1``, of which a quote has one.
+    """
+    reach = window + slack - 1
+    pairs = F.transform("words", lambda word, k: F.xxhash64(word, F.get("words", k + 1)))
+    by_pair = F.col("need") - 1 > 2 * slack
+    # Equal hashes of unequal pairs do no harm: the words themselves are aligned below.
+    known = words.where(by_pair).select("item", F.posexplode(pairs).alias("at", "pair"), F.size("words").alias("size"))
+    known = known.where("at BETWEEN 1 AND size - 3").drop("size")
+    rank = F.row_number().over(Window.partitionBy("item").orderBy(F.coalesce("count", F.lit(0)), "at"))
+    rare = places.withColumn("rank", rank).where(~by_pair & (F.col("rank") <= F.col("size") - 1 - F.col("need")))
+    spoken = docs.where("doc_id IS NOT NULL").select("doc_id", split_words().alias("words"))
+    seeds = (
+        spoken.select("doc_id", F.posexplode(pairs).alias("pos", "pair"))
+        .join(stored(known, "benchmark-pairs"), "pair")
+        .select("doc_id", "item", "pos", "at")
+        .unionAll(postings.join(stored(rare, "rare-places"), "term_id").select("doc_id", "item", "pos", "at"))
+        .withColumn("stretch", F.floor(F.col("pos") / STRETCH))
+    )
+    margin = F.array_repeat(F.lit(""), reach)
+    stretches = spoken.withColumn("words", F.concat(margin, "words")).select(
+        "doc_id",
+        F.posexplode(
+            F.transform(
+                F.sequence(F.lit(0), F.floor(F.size("words") / STRETCH).cast("int")),
+                lambda k: F.slice("words", k * STRETCH + 1, STRETCH + 2 * reach),
+            )
+        ).alias("stretch", "said"),
+    )
+    # Blanks around the item are NULL, which equals no word.
+    blank = F.lit(None).cast("string")
+    items = stored(
+        words.select("item", "need", F.transform(F.concat(margin, "words"), lambda w: F.when(w != "", w).otherwise(blank)).alias("words")),
+        "padded-items",
+    )
+    around = lambda array, at: F.slice(array, (at + 1).cast("int"), 2 * reach + 1)
+    return (
+        seeds.join(known_near, ["doc_id", "item"], "left_anti")
+        .join(stretches, ["doc_id", "stretch"])
+        .select("doc_id", "item", "at", around("said", F.col("pos") % STRETCH).alias("said"))
+        .join(items, "item")
+        # Inside the function, both arrays are values that were computed once.
+        .where(
+            F.exists(
+                F.array(F.struct("said", around("words", F.col("at")).alias("item"))),
+                lambda both: _aligned(both["said"], both["item"], F.col("need"), slack, reach),
+            )
+        )
+        .select("doc_id", "item")
+    )
+
+
+def _aligned(said: Column, item: Column, need: Column, slack: int, reach: int) -> Column:
+    """Whether ``need`` words stand in the same order in ``need + slack`` neighbours of both arrays.
+
+    A number holds one bit for each word of the item.  Those that the longest
+    common sequence uses are cleared, by one addition for each document word.
+    Where 63 bits are too few, the words may stand in any order.
+    """
+    span = need + slack
+    starts = F.sequence(F.lit(0), F.lit(reach))
+    shared = lambda words: F.size(F.filter(words, lambda word: F.array_contains(item, word))) >= need
+    if 2 * reach + 1 > 62:
+        return F.exists(starts, lambda first: shared(F.slice(said, first + 1, span)))
+
+    def common(masks: Column, full: Column) -> Column:
+        def step(free: Column, mask: Column) -> Column:
+            used = free.bitwiseAND(mask)
+            return (free + used).bitwiseOR(free - used).bitwiseAND(full)
+
+        return F.bit_count(full) - F.bit_count(F.aggregate(masks, full, step))
+
+    def mask(word: Column) -> Column:
+        return F.aggregate(F.reverse(item), F.lit(0).cast("long"), lambda bits, w: bits * 2 + F.when(w == word, 1).otherwise(0))
+
+    full = F.call_function("shiftleft", F.lit(1).cast("long"), span) - 1
+    close = lambda masks: F.exists(
+        starts,
+        lambda first: F.exists(
+            starts,
+            lambda low: common(
+                F.transform(F.slice(masks, first + 1, span), lambda m: F.call_function("shiftright", m, low).bitwiseAND(full)), full
+            ) >= need,
+        ),
+    )
+    every = F.lit((1 << 2 * reach + 1) - 1).cast("long")
+    aligned = F.exists(F.array(F.transform(said, mask)), lambda masks: F.when(common(masks, every) >= need, close(masks)).otherwise(False))
+    return F.when(shared(said), aligned).otherwise(False)
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, slack: int = 4) -> DataFrame:
     """What of each document occurs in a benchmark; see :func:`find_passages`.
 
@@ -140,7 +249,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, slack
     counts = (
         hit.groupBy("doc_id").agg(F.count("*").alias("n_hit"))
         .join(listed, "doc_id")
-        .join(near.groupBy("doc_id").agg(F.count("*").alias("n_near_items")), "doc_id", "full")
+        .join(near.distinct().groupBy("doc_id").agg(F.count("*").alias("n_near_items")), "doc_id", "full")
         .withColumnRenamed("doc_id", "_id")
     )
     return lengths.join(counts, F.col("doc_id") == F.col("_id"), "left").select(

@@ -111,6 +111,43 @@ def test_benchmark_passages(spark, documents, no_documents):
     assert decontamination.contamination(documents, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def common_length(one, two):
+    """The length of the longest common subsequence."""
+    row = [0] * (len(two) + 1)
+    for a in one:
+        last, row = row, [0]
+        for k, b in enumerate(two):
+            row.append(last[k] + 1 if a == b else max(last[k + 1], row[k]))
+    return row[-1]
+
+
+def test_altered_quotes(spark):
+    dice = random.Random(6)
+    made_up = lambda n, kinds: [f"w{dice.randrange(kinds)}" for _ in range(n)]
+    items = [made_up(size, 400) for size in (3, 6, 9, 10, 10, 12, 16, 16, 30, 50)]
+    docs = [made_up(300, 30), items[6][:7] + ["unheard"] + items[6][8:], items[3][:5] + ["more"] + items[3][5:]]
+    items[6][7] = "only-here"
+    for _ in range(150):
+        quote = list(dice.choice(items))
+        for _ in range(dice.randrange(7)):
+            at = dice.randrange(len(quote))
+            quote[at : at + dice.randrange(2)] = made_up(dice.randrange(2), 400)
+            quote = quote or ["none"]
+        docs.append(made_up(dice.randrange(260), 400) + quote + made_up(dice.randrange(20), 400))
+
+    def near(words, item):
+        need = min(10, len(item))
+        parts = lambda all_words: [all_words[k : k + need + 4] for k in range(max(1, len(all_words) - need - 3))]
+        likely = [part for part in parts(words) if sum(word in item for word in part) >= need]
+        return any(common_length(part, other) >= need for part in likely for other in parts(item))
+
+    want = {k: sum(near(words, item) for item in items) for k, words in enumerate(docs)}
+    texts = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(docs)], "doc_id int, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id int, text string")
+    got = {r.doc_id: r.n_near_items for r in decontamination.contamination(texts, benchmark).collect()}
+    assert want[1] and want[2] and got == want
+
+
 def test_source_targets_share_what_others_cannot_take(spark, no_documents):
     sizes = {"a": 10, "b": 1000, "c": 500, "d": 70, None: 0, "e": 400}
     found = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, size long"))
