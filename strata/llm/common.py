@@ -62,24 +62,34 @@ def text_bytes(texts: pa.Array) -> Iterator[bytes]:
         yield bytes(whole[start:end])
 
 
+def text_parts(text: bytes, limit: int = PIECE_BYTES) -> Iterator[bytes]:
+    """A text in parts of about ``limit`` bytes, cut at white space; a longer word stays whole."""
+    start = 0
+    while start < len(text):
+        cut = WHITE_SPACE.search(text, start + limit) if len(text) - start > limit else None
+        end = cut.start() if cut else len(text)
+        yield text[start:end]
+        start = end
+
+
 def word_blocks(text: bytes, carry: int = 0, limit: int = PIECE_BYTES) -> Iterator[list[bytes]]:
     """The lower-cased words of a text between white space, in lists of bounded size.
 
     Only A-Z change case.  Each list but the first starts with the last
-    ``carry`` words before it, so that runs of ``carry + 1`` words appear whole.
+    ``carry`` words before it, and every list has more than ``carry`` words
+    unless the text has no more, so that runs of ``carry + 1`` words appear
+    whole and once.
     """
-    kept: list[bytes] = []
-    start = 0
-    while start < len(text):
-        end = len(text)
-        if end - start > limit:
-            cut = WHITE_SPACE.search(text, start + limit)
-            end = cut.start() if cut else end
-        words = kept + text[start:end].lower().split()
-        if len(words) > len(kept):
+    words: list[bytes] = []
+    fresh = False
+    for part in text_parts(text, limit):
+        found = part.lower().split()
+        words, fresh = words + found, fresh or bool(found)
+        if len(words) > carry and found:
             yield words
-            kept = words[-carry:] if carry else []
-        start = end
+            words, fresh = words[len(words) - carry :], False
+    if fresh:
+        yield words
 
 
 def key_runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:

@@ -18,10 +18,12 @@ from strata.llm import (
     language_id,
     lm_scoring,
     mixing,
+    packing,
     quality,
     sharding,
     simhash,
     token_counts,
+    whitening,
 )
 from strata.sources import read_table
 
@@ -116,3 +118,23 @@ def document_probabilities(spark: SparkSession, tables_dir: str, vocabulary: str
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(counts.tokens).cast("long").alias("train_tokens"), "base_score", "score",
     )
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where the tokens of every document stand in sequences of 2,048 tokens, with a checksum of each piece."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(tokenizer, encoding="utf-8") as file:
+        pieces = packing.pack_documents(read_table(spark, tables_dir, "documents"), file.read())
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector in the four components with the most variance, scaled to unit variance."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors)
+    return whitening.whiten(vectors, model).select(
+        "vec_id", "component", F.lit(model and model.n).cast("long").alias("n"), "deviation", "whitened", "explained",
+        F.lit(model and model.identity_error).cast("double").alias("identity_error"),
+    )
