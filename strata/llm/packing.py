@@ -8,6 +8,7 @@ sequences on its own, wherever it is read.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from strata.llm.common import stored, text_bytes, text_parts
 
@@ -23,14 +24,27 @@ from strata.llm.common import stored, text_bytes, text_parts
 WORDS_KEPT, TOKENS_AT_ONCE = 1 << 19, 1 << 22
 
 
+#: Small Latin letters, perhaps with closing punctuation: such a word only has to be looked up in the vocabulary.
+_PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:;=?-`{}~]*)")
+
+
 class WordTokens:
     """The tokens of words between white space, each distinct word tokenized once.
 
-    Only for vocabularies that drop white space and never join words across it.
+    Only for byte-level vocabularies in lower case that drop white space, join no
+    words across it, and keep letters apart from punctuation.  Plain words skip the
+    tokenizer's normalization and splitting, which take most of its time.
     """
 
     def __init__(self, tokenizer: str) -> None:
-        self.tokenizer, self.known = Tokenizer.from_str(tokenizer), {}
+        self.tokenizer, self.plain = Tokenizer.from_str(tokenizer), Tokenizer.from_str(tokenizer)
+        self.plain.normalizer = normalizers.Sequence([])
+        self.plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {code: as_bytes.pre_tokenize_str(chr(code))[0][0] for code in range(0xDF, 0x100)}
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends[[number for token, number in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
         """The tokens of a text as little-endian 32-bit numbers."""
@@ -39,12 +53,33 @@ class WordTokens:
             words = part.split()
             if len(self.known) > WORDS_KEPT:
                 self.known.clear()
-            new = list(set(words).difference(self.known))
-            for word, tokens in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-                self.known[word] = np.array(tokens.ids, "<u4").tobytes()
-            found.append(b"".join(map(self.known.__getitem__, words)))
+            try:
+                found.append(b"".join(map(self.known.__getitem__, words)))
+            except KeyError:
+                self.learn([word for word in set(words) if word not in self.known])
+                found.append(b"".join(map(self.known.__getitem__, words)))
         return b"".join(found)
 
+    def learn(self, words: list[bytes]) -> None:
+        """Tokenize new words."""
+        plain, parts = [], []
+        for word in words:
+            match = _PLAIN.fullmatch(word.decode().lower())
+            if match:
+                plain.append((word, len(parts)))
+                parts += [part for part in match.groups() if part]
+            else:
+                ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+                self.known[word] = np.array(ids, "<u4").tobytes()
+        joined = " ".join(parts)
+        joined = joined if joined.isascii() else joined.translate(self.letters)
+        ids = np.array(self.plain.encode(joined, add_special_tokens=False).ids, "<u4")
+        # Each part has one token that can end it.
+        edges = [0, *(4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()]
+        data, firsts = ids.tobytes(), [first for _, first in plain]
+        for (word, first), after in zip(plain, [*firsts[1:], len(parts)]):
+            self.known[word] = data[edges[first] : edges[after]]
+
 
 _WORKER: dict[str, WordTokens] = {}
 
