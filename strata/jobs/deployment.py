@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.jobs.numbers import BRONZE, SILVER, read_feed, read_targets, refresh_and_count, stamped_id_job
 from strata.jobs.stamps import load_instant
-from strata.plans import default_target, find_target
+from strata.plans import default_target, find_target, storage_location, stored_format
 from strata.session import work_folder
 
 log = logging.getLogger(__name__)
@@ -35,7 +35,8 @@ def run_deployment(
     base = storage_base or work_folder(spark, "deployment")
     steps = [("notebook_job", None, stamped_id_job(spark, tables_dir, at).count(), at)]
     rows = refresh_and_count(spark, read_feed(spark, tables_dir), chosen, base, at, fmt)
-    log.info("stored the layers of %r as %r", chosen.target, fmt)
+    used = stored_format(spark, storage_location(base, chosen.storage_root), SILVER, fmt)
+    log.info("stored the layers of %r as %r", chosen.target, used)
     steps += [(name, f"{chosen.storage_root.rstrip('/')}/{name}", rows[name], at) for name in (BRONZE, SILVER)]
     return spark.createDataFrame(steps, "step string, storage_path string, rows bigint, ts timestamp")
 

@@ -7,7 +7,7 @@ layers from one instant to the next; the comparison shows what a refresh changed
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, time, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -88,7 +88,9 @@ def refresh_from_feed(
         )
         held, gone = [d.day for d in days if d.held], [d.day for d in days if not d.held]
         first_after = F.array_min(F.filter(F.lit([*taken, now]), lambda t: t >= F.unix_micros("landed_at")))
-        rows = feed_at(feed.where(F.col("landed_at") >= F.lit(min(held, default=None))), withdrawals, at)
+        # An instant, as a date would start at midnight of the session's time zone.
+        start = stamp_value(datetime.combine(min(held), time(), timezone.utc)) if held else F.lit(None)
+        rows = feed_at(feed.where(F.col("landed_at") >= start), withdrawals, at)
         stamped = rows.withColumn("ts", F.timestamp_micros(first_after)).withColumn(LANDED_DAY, utc_day("landed_at"))
         replace_partitions(stamped, layer_path(root, BRONZE), LANDED_DAY, held, gone)
         bronze = parquet_scan(spark, layer_path(root, BRONZE), schema=bronze_schema)

@@ -10,6 +10,8 @@ lost executor re-runs only the current layer's tasks.
 
 from __future__ import annotations
 
+import logging
+import os
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -22,9 +24,19 @@ from pyspark.sql.types import StructType
 
 from strata.errors import InvalidNameError, LayerFailedError
 from strata.operators import stamp_rows
-from strata.sinks import parquet_overwrite, table_overwrite
+from strata.sinks import (
+    commit_versions,
+    current_versions,
+    format_available,
+    parquet_overwrite,
+    read_version,
+    table_overwrite,
+    write_version,
+)
 from strata.sources import parquet_scan, table_scan
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Layer:
@@ -48,17 +60,34 @@ def layer_path(root: str, name: str) -> str:
 def materialize(
     df: DataFrame, root: str, name: str, fmt: str = "parquet", partition_by: Sequence[str] = ()
 ) -> str:
-    """Store ``df`` as the table ``name`` under ``root``, replacing it; return its path."""
+    """Store ``df`` as the table ``name`` under ``root``, replacing it; return its path.
+
+    Plain ``parquet`` is overwritten in place.  Any other ``fmt`` should be a
+    transactional table format: a failed write leaves its readers the version
+    before.  Where its connector is missing and ``STRATA_TABLE_FALLBACK`` names a
+    file format, the table is kept as versions in that format, with the same
+    guarantee; :func:`read_upstream` finds them by itself.
+    """
     path = layer_path(root, name)
+    fallback = os.environ.get("STRATA_TABLE_FALLBACK")
     if fmt == "parquet":
         parquet_overwrite(df, path, partition_by)
+    elif fallback and not format_available(df.sparkSession, fmt):
+        log.warning("format %r is not installed; keeping versions of %s as %r", fmt, path, fallback)
+        commit_versions(df.sparkSession, root, {name: write_version(df, root, name, fallback, partition_by)})
     elif partition_by:
-        raise ValueError("partitioned layers are only stored as parquet")
+        raise ValueError(f"partitioned layers are not stored as {fmt}")
     else:
         table_overwrite(df, path, fmt)
     return path
 
 
+def stored_format(spark: SparkSession, root: str, name: str, fmt: str) -> str:
+    """The format that :func:`materialize` used for a table when it was asked for ``fmt``."""
+    version = current_versions(spark, root).get(name) if fmt != "parquet" else None
+    return version.fmt if version else fmt
+
+
 def read_upstream(
     spark: SparkSession, root: str, name: str, fmt: str = "parquet", schema: StructType | None = None
 ) -> DataFrame:
@@ -66,10 +95,14 @@ def read_upstream(
 
     A table that was never stored fails with ``PATH_NOT_FOUND``.  Partitioned
     Parquet tables need the ``schema`` they were written with, because folder
-    names don't hold the types of partition columns.
+    names don't hold the types of partition columns.  With any other ``fmt``, the
+    latest complete version is read, in the format it was stored in.
     """
     path = layer_path(root, name)
-    return parquet_scan(spark, path, schema=schema) if fmt == "parquet" else table_scan(spark, path, fmt)
+    if fmt == "parquet":
+        return parquet_scan(spark, path, schema=schema)
+    version = current_versions(spark, root).get(name)
+    return read_version(spark, root, version) if version else table_scan(spark, path, fmt)
 
 
 def bronze_ingest(
@@ -125,10 +158,11 @@ def refresh_layers(
     The first layer is built from ``source``, each later one from the stored
     table before it.  Each refresh overwrites every layer, so refreshing
     again replaces rather than appends.  The first failing layer stops the
-    refresh with :class:`LayerFailedError`; no later layer is written.  A
-    Parquet overwrite is not atomic, so a failed layer's folder may be empty
-    or partial until the next refresh, which recomputes everything from the
-    source.
+    refresh with :class:`LayerFailedError`; no later layer is written.  With a
+    transactional ``fmt``, readers of a failed layer keep its last complete
+    version.  A plain Parquet overwrite is not atomic, so a failed layer's folder
+    may be empty or partial until the next refresh, which recomputes everything
+    from the source.
     """
     stored: dict[str, DataFrame] = {}
     upstream = source
