@@ -6,8 +6,8 @@ the term's place in the phrase, agree where the phrase may start.  The other
 terms are then checked at those places only.
 
 Quotes with words replaced, put in or left out are found from what must survive
-in them: two neighbouring words or, in short phrases, a rare one.  The words
-around such a place are then aligned with the phrase.
+in them: two of the rarer words of the phrase, in order and close together.  The
+words around such a place are then aligned with the phrase.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from strata.llm.common import stored
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Words of a document that are kept in one row while quotes are aligned.
 STRETCH = 128
+#: Words of a document whose postings are compared in one place.
+BLOCK = 1 << 14
 
 
 def split_words(text: str = "text") -> Column:
@@ -135,34 +137,64 @@ def _matched(postings: DataFrame, found: DataFrame, places: DataFrame) -> DataFr
     return stored(expected.join(inside, ["doc_id", "pos", "term_id"]).distinct(), "passage-words")
 
 
+def _seeds(postings: DataFrame, places: DataFrame, window: int, slack: int) -> DataFrame:
+    """Where two of an item's rarer words stand as they would in an altered quote: ``doc_id, item, pos, at``.
+
+    A quote lies within ``need + slack`` neighbouring item words and leaves out at
+    most ``slack`` of them.  So of the rarest places there, ``slack`` and two more,
+    it holds at least two.  They keep their order, and their distance but for
+    ``slack`` words.
+    """
+    reach = window + slack - 1
+    span = F.least(F.col("need") + slack, F.col("size") - 2)
+    one = Window.partitionBy("item", "start").orderBy(F.coalesce("count", F.lit(0)), "at")
+    rare = stored(
+        places.where("need > 1").withColumn("span", span)
+        .withColumn("start", F.explode(F.sequence(F.greatest(F.lit(1), F.col("at") - F.col("span") + 1), F.least(F.col("at"), F.col("size") - 1 - F.col("span")))))
+        .withColumn("rank", F.row_number().over(one))
+        .where("rank <= span - need + 2 AND count IS NOT NULL")
+        .select("item", "at", "term_id").distinct(),
+        "rarer-places",
+    )
+    # Long documents are dealt in blocks; words near the end of one are also in the next.
+    block = lambda pos: F.floor(pos / BLOCK)
+    hits = (
+        postings.join(rare.select("term_id").distinct(), "term_id", "left_semi")
+        .withColumn("block", F.explode(F.array_distinct(F.array(block(F.col("pos")), block(F.col("pos") + reach)))))
+        .repartition("doc_id", "block")
+        .join(rare, "term_id")
+    )
+    order = Window.partitionBy("doc_id", "block", "item").orderBy("pos")
+    alone = (F.coalesce(F.lead("pos").over(order) - F.col("pos") > reach, F.lit(True))) & (
+        F.coalesce(F.col("pos") - F.lag("pos").over(order) > reach, F.lit(True))
+    )
+    paired = lambda other: (
+        ((other["pos"] - F.col("pos")) * (other["at"] - F.col("at")) > 0)
+        & (F.abs(other["at"] - F.col("at")) <= reach)
+        & (F.abs(other["pos"] - other["at"] - F.col("pos") + F.col("at")) <= slack)
+    )
+    around = F.collect_list(F.struct("pos", "at")).over(order.rangeBetween(-reach, reach))
+    return (
+        hits.withColumn("alone", alone).where("NOT alone")
+        .withColumn("around", around).where(F.exists("around", paired))
+        .select("doc_id", "item", "pos", "at")
+    )
+
+
 def _altered(
     docs: DataFrame, postings: DataFrame, words: DataFrame, places: DataFrame, known_near: DataFrame, window: int, slack: int
 ) -> DataFrame:
     """Items quoted in order, but for up to ``slack`` words left out and as many put in: ``doc_id, item``.
 
     Those in ``known_near`` are left out, as they need no alignment.
-
-    The words of a quote have ``need - 1`` steps between them, and at most
-    ``2 * slack`` steps skip a word in the item or in the document.  With more
-    steps than that, two neighbours stay neighbours.  Other items are looked up
-    by their rarest places, all but ``need - 1``, of which a quote has one.
     """
     reach = window + slack - 1
-    pairs = F.transform("words", lambda word, k: F.xxhash64(word, F.get("words", k + 1)))
-    by_pair = F.col("need") - 1 > 2 * slack
-    # Equal hashes of unequal pairs do no harm: the words themselves are aligned below.
-    known = words.where(by_pair).select("item", F.posexplode(pairs).alias("at", "pair"), F.size("words").alias("size"))
-    known = known.where("at BETWEEN 1 AND size - 3").drop("size")
-    rank = F.row_number().over(Window.partitionBy("item").orderBy(F.coalesce("count", F.lit(0)), "at"))
-    rare = places.withColumn("rank", rank).where(~by_pair & (F.col("rank") <= F.col("size") - 1 - F.col("need")))
-    spoken = docs.where("doc_id IS NOT NULL").select("doc_id", split_words().alias("words"))
-    seeds = (
-        spoken.select("doc_id", F.posexplode(pairs).alias("pos", "pair"))
-        .join(stored(known, "benchmark-pairs"), "pair")
-        .select("doc_id", "item", "pos", "at")
-        .unionAll(postings.join(stored(rare, "rare-places"), "term_id").select("doc_id", "item", "pos", "at"))
-        .withColumn("stretch", F.floor(F.col("pos") / STRETCH))
+    seeds = stored(
+        _seeds(postings, places, window, slack).join(known_near, ["doc_id", "item"], "left_anti")
+        .withColumn("stretch", F.floor(F.col("pos") / STRETCH)).distinct(),
+        "altered-seeds",
     )
+    spoken = docs.join(seeds.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", split_words().alias("words"))
     margin = F.array_repeat(F.lit(""), reach)
     stretches = spoken.withColumn("words", F.concat(margin, "words")).select(
         "doc_id",
@@ -181,8 +213,7 @@ def _altered(
     )
     around = lambda array, at: F.slice(array, (at + 1).cast("int"), 2 * reach + 1)
     return (
-        seeds.join(known_near, ["doc_id", "item"], "left_anti")
-        .join(stretches, ["doc_id", "stretch"])
+        seeds.join(stretches, ["doc_id", "stretch"])
         .select("doc_id", "item", "at", around("said", F.col("pos") % STRETCH).alias("said"))
         .join(items, "item")
         # Inside the function, both arrays are values that were computed once.
