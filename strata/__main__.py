@@ -26,7 +26,7 @@ from strata.session import build_session, shared_root
 from strata.sinks import parquet_overwrite
 
 
-JOB_MODULES = ("people", "people_text", "numbers", "feed_history", "served_layers", "deployment", "tables")
+JOB_MODULES = ("people", "people_text", "numbers", "feed_history", "served_layers", "activity", "deployment", "tables")
 
 
 def list_jobs() -> list[str]:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -253,3 +253,42 @@ def people_layer_refresh(
     root = root or work_folder(spark, "people_layers")
     stored = refresh_layers(spark, read_people(spark, tables_dir), people_layers(at), root)
     return stored["silver_people"]
+
+
+HEADCOUNT_SUBTOTALS_SQL = """
+SELECT role, age_group, grouping(role) = 1 AS all_roles, grouping(age_group) = 1 AS all_age_groups,
+       count(*) AS rows, count(DISTINCT name) AS names
+FROM (SELECT *, CASE WHEN age < 30 THEN 'Young' ELSE 'Experienced' END AS age_group FROM people)
+GROUP BY CUBE (role, age_group) HAVING count(*) > 0
+"""
+
+
+def people_headcount_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and distinct names per role and age group, with subtotals and a grand total.
+
+    ``all_roles`` and ``all_age_groups`` tell a total from people without a role.
+    """
+    people = label_age_groups(read_people(spark, tables_dir))
+    # Rows are counted per name first, so that the four groupings expand those counts and not the people.
+    named = people.groupBy("role", "age_group", "name").agg(F.count("*").alias("n"))
+    totals = named.cube("role", "age_group").agg(
+        F.grouping("role").alias("r"), F.grouping("age_group").alias("a"), F.sum("n").alias("rows"), F.countDistinct("name").alias("names")
+    )
+    return totals.select("role", "age_group", (F.col("r") == 1).alias("all_roles"), (F.col("a") == 1).alias("all_age_groups"), "rows", "names")
+
+
+ROLE_TOP_NAMES_SQL = """
+SELECT role, CAST(row_number() OVER (PARTITION BY role ORDER BY count DESC, name NULLS FIRST) AS INTEGER) AS rank, name, count
+FROM (SELECT role, name, count(*) AS count FROM people GROUP BY ALL) QUALIFY rank <= 10
+"""
+
+
+def role_top_names(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` most frequent names of each role with their exact counts; NULL is a role and a name.
+
+    Spark keeps only the best ``n`` of each role in every task before it gathers
+    the roles, so a role with most of the names stays small.
+    """
+    counts = read_people(spark, tables_dir).groupBy("role", "name").agg(F.count("*").alias("count"))
+    order = Window.partitionBy("role").orderBy(F.desc("count"), F.asc_nulls_first("name"))
+    return counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).select("role", "rank", "name", "count")

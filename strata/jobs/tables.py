@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.jobs.stamps import load_instant
-from strata.operators import bucket_counts, count_by, preview, rename_columns, scale_column, stamp_rows
-from strata.plans import Layer, materialize, read_upstream, refresh_layers, run_side_by_side
+from strata.operators import bucket_counts, count_by, preview, rename_columns, scale_column, sessions, stamp_rows
+from strata.plans import Layer, layer_path, materialize, read_upstream, refresh_layers, run_side_by_side
 from strata.plans.layers import bronze_ingest, silver_enrich
 from strata.session import work_folder
-from strata.sinks import parquet_overwrite, publish_tables, table_overwrite
+from strata.sinks import clustered_overwrite, parquet_overwrite, publish_tables, table_overwrite
 from strata.sources import parquet_scan, read_table, table_path, table_scan
 from strata.functions import below_threshold, threshold_label
 
@@ -245,3 +245,29 @@ def events_published_enriched(
     path = materialize(enriched, root, "events_enriched")
     names = publish_tables(spark, {"events_enriched": path}, schema, location=f"{root}/catalog/{schema}.db")
     return spark.table(names["events_enriched"]).select("event_id", "event_type", "double_id")
+
+
+EVENTS_USER_SESSIONS_SQL = """
+WITH marked AS (
+  SELECT *, coalesce(ts - lag(ts) OVER w > INTERVAL 8 HOUR, true) AS begins
+  FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY ts)
+), numbered AS (
+  SELECT *, sum(begins::INT) OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session FROM marked
+)
+SELECT user_id, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS events, count(DISTINCT event_type) AS event_types
+FROM numbered GROUP BY user_id, session
+"""
+
+
+def events_user_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 8 * 3600) -> DataFrame:
+    """Each user's events in sessions that a pause of more than ``gap_seconds`` separates."""
+    found = sessions(read_table(spark, tables_dir, "events"), "user_id", "ts", "event_type", gap_seconds)
+    return found.withColumnRenamed("kinds", "event_types")
+
+
+def orders_clustered_layer(spark: SparkSession, tables_dir: str, files: int = 64, root: str | None = None) -> DataFrame:
+    """Store orders so that a lookup by customer or by date reads few files; return them with their ``file``."""
+    path = layer_path(root or work_folder(spark, "orders_clustered"), "orders_clustered")
+    clustered_overwrite(read_table(spark, tables_dir, "orders"), path, "o_custkey", "o_orderdate", files, "o_orderkey")
+    stored = parquet_scan(spark, path)
+    return stored.select(*stored.columns, F.col("_metadata.file_name").alias("file"))

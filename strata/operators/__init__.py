@@ -12,6 +12,7 @@ from strata.operators.columns import (
     stamp_rows,
 )
 from strata.operators.landed_text import LINE_STATUS, landed_file_summary, load_landed_text, split_landed_lines
+from strata.operators.sessions import sessions
 from strata.operators.summaries import bucket_counts, count_by, preview, threshold_sweep
 
 __all__ = [
@@ -26,6 +27,7 @@ __all__ = [
     "preview",
     "rename_columns",
     "scale_column",
+    "sessions",
     "split_landed_lines",
     "stamp_rows",
     "threshold_sweep",

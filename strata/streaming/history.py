@@ -21,7 +21,7 @@ from strata.sinks import Version, commit_versions, current_versions, write_versi
 DAYS, PERIODS = "days", "periods"
 
 
-def _read_buckets(spark: SparkSession, root: str, table: str, schema: StructType, buckets: Sequence[int] | None = None) -> DataFrame:
+def read_buckets(spark: SparkSession, root: str, table: str, schema: StructType, buckets: Sequence[int] | None = None) -> DataFrame:
     """The current rows of some buckets, or of all."""
     wanted = None if buckets is None else {f"{table}/{bucket}" for bucket in buckets}
     found = [v for name, v in current_versions(spark, root).items() if name.startswith(f"{table}/") and (wanted is None or name in wanted)]
@@ -30,7 +30,7 @@ def _read_buckets(spark: SparkSession, root: str, table: str, schema: StructType
     return spark.read.schema(schema).parquet(*(f"{root.rstrip('/')}/{version.folder}" for version in found))
 
 
-def _write_buckets(rows: DataFrame, root: str, table: str, buckets: Sequence[int]) -> dict[str, Version]:
+def write_buckets(rows: DataFrame, root: str, table: str, buckets: Sequence[int]) -> dict[str, Version]:
     """Write the rows of whole buckets, each to a folder of its own."""
     whole = write_version(rows, root, table, partition_by=["bucket"])
     return {f"{table}/{bucket}": Version(f"{whole.folder}/bucket={bucket}", "parquet", whole.columns) for bucket in buckets}
@@ -66,12 +66,12 @@ def merge_history(rows: DataFrame, root: str, key: str, value: str, order: Seque
         if not touched:
             return
         schema = StructType([field for field in new.schema if field.name != "bucket"])
-        known = _read_buckets(spark, root, DAYS, schema, touched).withColumn("bucket", bucket)
+        known = read_buckets(spark, root, DAYS, schema, touched).withColumn("bucket", bucket)
         merged = known.unionByName(new).groupBy("bucket", key, "day").agg(decisive).select("bucket", key, "day", "latest.*")
-        days = _write_buckets(merged, root, DAYS, touched)
+        days = write_buckets(merged, root, DAYS, touched)
         stored = spark.read.schema(schema).parquet(*(f"{root.rstrip('/')}/{version.folder}" for version in days.values()))
         # Both tables change together.
-        commit_versions(spark, root, {**days, **_write_buckets(periods(stored.withColumn("bucket", bucket), key, value), root, PERIODS, touched)})
+        commit_versions(spark, root, {**days, **write_buckets(periods(stored.withColumn("bucket", bucket), key, value), root, PERIODS, touched)})
     finally:
         new.unpersist()
 
@@ -79,7 +79,7 @@ def merge_history(rows: DataFrame, root: str, key: str, value: str, order: Seque
 def read_history(spark: SparkSession, root: str, key: str, value: str) -> DataFrame:
     """The periods under ``root`` as of the last merged batch: ``key, value, valid_from, valid_to``; keys and values are text."""
     schema = f"`{key}` string, `{value}` string, valid_from date, valid_to date"
-    return _read_buckets(spark, root, PERIODS, spark.createDataFrame([], schema).schema)
+    return read_buckets(spark, root, PERIODS, spark.createDataFrame([], schema).schema)
 
 
 def value_on(history: DataFrame, day: str) -> DataFrame:
@@ -110,4 +110,4 @@ def history_stream(
 
 def read_undated(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """Rows that a history stream set aside because they had no day; ``schema`` is that of the stream."""
-    return _read_buckets(spark, root, "undated", schema)
+    return read_buckets(spark, root, "undated", schema)
