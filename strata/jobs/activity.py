@@ -123,3 +123,13 @@ def served_withdrawals(
 def numbers_served_withdrawals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every hourly refresh of the feed's span, the rows it served and those that were later taken back."""
     return served_withdrawals(read_feed(spark, tables_dir), read_table(spark, tables_dir, "feed_withdrawals"))
+
+
+ACTIVITY_STREAM_SQL = """
+WITH feed AS (
+  SELECT *, CAST(emitted_at AS DATE) AS day, coalesce(landed_at >= date_trunc('day', emitted_at) + INTERVAL 48 HOUR, false) AS late FROM number_feed
+)
+SELECT source, day, count(*) FILTER (WHERE NOT late) AS rows, count(DISTINCT id) FILTER (WHERE NOT late) AS records,
+       max(landed_at) FILTER (WHERE NOT late) AS last_landed_at, count(*) FILTER (WHERE late) AS late_rows
+FROM feed GROUP BY source, day
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.jobs.people_text import PEOPLE_LINE_COLUMNS, PEOPLE_LINE_HEADER
+from strata.jobs.people_text import PEOPLE_LINE_HEADER, PEOPLE_LINE_SCHEMA
 from strata.streaming.history import history_stream
 from strata.streaming.layers import landed_stream
 
@@ -47,9 +47,7 @@ def role_history_stream(
     A name's role on a day is that of the last line about it, by file name, line
     number and role.  A late file corrects the past.
     """
-    columns = {name: "bigint" if name == "line_no" else "string" for name in PEOPLE_LINE_COLUMNS}
-    schema = spark.createDataFrame([], ", ".join(f"{name} {kind}" for name, kind in columns.items())).schema
-    lines = landed_stream(spark, landing_dir, schema, max_files_per_trigger=max_files_per_trigger)
+    lines = landed_stream(spark, landing_dir, PEOPLE_LINE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
     return history_stream(
         dated_roles(lines), root, checkpoint, "name", "role", ["file_name", "line_no"], processing_time=processing_time
     )

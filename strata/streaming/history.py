@@ -8,7 +8,7 @@ repeated batch and a file delivered twice do no harm.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,18 +21,22 @@ from strata.sinks import Version, commit_versions, current_versions, write_versi
 DAYS, PERIODS = "days", "periods"
 
 
+def read_folders(spark: SparkSession, root: str, schema: StructType, versions: Iterable[Version]) -> DataFrame:
+    """The rows of some versions together."""
+    return spark.read.schema(schema).parquet(*(f"{root.rstrip('/')}/{version.folder}" for version in versions))
+
+
 def read_buckets(spark: SparkSession, root: str, table: str, schema: StructType, buckets: Sequence[int] | None = None) -> DataFrame:
     """The current rows of some buckets, or of all."""
     wanted = None if buckets is None else {f"{table}/{bucket}" for bucket in buckets}
     found = [v for name, v in current_versions(spark, root).items() if name.startswith(f"{table}/") and (wanted is None or name in wanted)]
-    if not found:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*(f"{root.rstrip('/')}/{version.folder}" for version in found))
+    return read_folders(spark, root, schema, found) if found else spark.createDataFrame([], schema)
 
 
 def write_buckets(rows: DataFrame, root: str, table: str, buckets: Sequence[int]) -> dict[str, Version]:
     """Write the rows of whole buckets, each to a folder of its own."""
-    whole = write_version(rows, root, table, partition_by=["bucket"])
+    # Gathered by bucket, so that each one gets few files; adaptive execution splits large ones.
+    whole = write_version(rows.hint("rebalance", "bucket"), root, table, partition_by=["bucket"])
     return {f"{table}/{bucket}": Version(f"{whole.folder}/bucket={bucket}", "parquet", whole.columns) for bucket in buckets}
 
 
@@ -69,7 +73,7 @@ def merge_history(rows: DataFrame, root: str, key: str, value: str, order: Seque
         known = read_buckets(spark, root, DAYS, schema, touched).withColumn("bucket", bucket)
         merged = known.unionByName(new).groupBy("bucket", key, "day").agg(decisive).select("bucket", key, "day", "latest.*")
         days = write_buckets(merged, root, DAYS, touched)
-        stored = spark.read.schema(schema).parquet(*(f"{root.rstrip('/')}/{version.folder}" for version in days.values()))
+        stored = read_folders(spark, root, schema, days.values())
         # Both tables change together.
         commit_versions(spark, root, {**days, **write_buckets(periods(stored.withColumn("bucket", bucket), key, value), root, PERIODS, touched)})
     finally:

@@ -2,11 +2,15 @@
 
 import pytest
 
-from strata.jobs import deployment, feed_history, numbers, people, people_text, tables
+from strata.jobs import activity, deployment, feed_history, numbers, people, people_text, tables
 from tests.conftest import duck_for
 from tests.helpers import assert_same_rows, multiset
 
 JOBS_WITH_SQL = [
+    (activity.numbers_served_withdrawals, activity.SERVED_WITHDRAWALS_SQL),
+    (people.people_headcount_subtotals, people.HEADCOUNT_SUBTOTALS_SQL),
+    (people.role_top_names, people.ROLE_TOP_NAMES_SQL),
+    (tables.events_user_sessions, tables.EVENTS_USER_SESSIONS_SQL),
     (numbers.stamped_id_job, numbers.STAMPED_IDS_SQL),
     (numbers.id_range, numbers.ID_RANGE_SQL),
     (numbers.feed_rows_per_source, numbers.FEED_ROWS_PER_SOURCE_SQL),
@@ -71,6 +75,10 @@ def test_job_matches_sql(spark, small_tables, monkeypatch, job, sql):
 
 
 ODD_JOBS = [
+    (activity.numbers_served_withdrawals, activity.SERVED_WITHDRAWALS_SQL),
+    (people.people_headcount_subtotals, people.HEADCOUNT_SUBTOTALS_SQL),
+    (people.role_top_names, people.ROLE_TOP_NAMES_SQL),
+    (tables.events_user_sessions, tables.EVENTS_USER_SESSIONS_SQL),
     (people.people_age_report, people.AGE_GROUP_COUNTS_SQL),
     (people.name_counts, people.NAME_COUNTS_SQL),
     (people.name_spelling_variants, people.NAME_SPELLING_VARIANTS_SQL),
