@@ -38,6 +38,9 @@ ASIDE_WORDS = frozenset(
     "skip social sponsor sponsored subscribe toolbar widget".split()
 )
 
+#: Words that make a class name say how a part is laid out, as in ``has-sidebar``, and not what it is.
+LAYOUT_WORDS = frozenset("can disabled enabled grid has hide is layout no not show supports template theme with without".split())
+
 _PIECE = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[a-zA-Z/][^<>]*\Z|[^<]+|<",
     re.DOTALL,
@@ -48,11 +51,15 @@ _UNSEEN = re.compile(r"\bhidden\b|display\s*:\s*none", re.IGNORECASE)
 
 
 class Element(NamedTuple):
-    """An open element: whether it or one around it is main text, aside or hidden, and its depth."""
+    """An open element: whether it or one around it is main text, aside or hidden, and its depth.
+
+    It is in ``doubt`` if it is aside only for the class names of elements around the main text.
+    """
 
     tag: str
     main: bool
     aside: bool
+    doubt: bool
     hidden: bool
     depth: int
     number: int
@@ -68,18 +75,22 @@ class Block(NamedTuple):
 
 def _opened(tag: str, attributes: str, around: Element, number: int) -> Element:
     marked = attributes and tag not in ("html", "body")
-    words = {w.lower() for m in _MARKS.finditer(attributes) for w in _WORD.findall(m[1] or m[2] or m[3] or "")} if marked else ()
-    aside = tag in ASIDE or tag == "header" and not around.main or (tag not in MAIN or "comment" in words) and not ASIDE_WORDS.isdisjoint(words)
+    names = [name for m in _MARKS.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split()] if marked else []
+    parts = [{word.lower() for word in _WORD.findall(name)} for name in names]
+    words = set().union(*(part for part in parts if part.isdisjoint(LAYOUT_WORDS)))
+    named = (tag not in MAIN or "comment" in words) and not ASIDE_WORDS.isdisjoint(words)
+    part = tag in ASIDE or tag == "header" and not around.main
     hidden = tag in HIDDEN or bool(marked and _UNSEEN.search(attributes))
     main = tag in MAIN or not MAIN_WORDS.isdisjoint(words)
+    doubt = (around.doubt if around.aside else named) and not part and not (named and (main or around.main))
     return Element(
-        tag, around.main or main, around.aside or aside, around.hidden or hidden, around.depth + 1, number
+        tag, around.main or main, around.aside or named or part, doubt, around.hidden or hidden, around.depth + 1, number
     )
 
 
 def page_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, with character references decoded and white space closed up."""
-    stack = [Element("", False, False, False, 0, 0)]
+    stack = [Element("", False, False, False, False, 0, 0)]
     blocks: list[Block] = []
     parts: list[str] = []
     linked = links = number = 0
@@ -134,7 +145,7 @@ def page_blocks(page: str) -> list[Block]:
 
 def content_odds(block: Block, has_main: bool) -> float:
     """The classifier: how far a block looks like content (above 0) or not."""
-    odds = 3.0 if block.inside.main else -2.0 if has_main else -0.5
+    odds = 3.0 if block.inside.main else -2.0 if has_main else 0.0
     odds -= 9.0 * block.inside.aside
     odds += min(len(block.text), 300) / 150
     odds -= (2.0 if block.inside.main else 4.0) * min(1.0, block.linked / len(block.text))
@@ -170,24 +181,27 @@ def source_side(odds: list[float], tied: list[tuple[int, int, float]]) -> list[b
         room[a][b] = room[a].get(b, 0.0) + cost
         room[b][a] = room[b].get(a, 0.0) + cost
     left = list(odds)
+    settled: set[int] = set()
 
-    def reached(start: list[int], until_sink: bool) -> tuple[dict[int, int], int | None]:
+    def reached(start: int) -> tuple[dict[int, int], int | None]:
         """Nodes that flow can still reach, with the node before each, and the first one with room to the sink."""
-        came, queue = {k: k for k in start}, deque(start)
+        came, queue = {start: start}, deque([start])
         while queue:
             a = queue.popleft()
             for b, free in room[a].items():
-                if free > 1e-9 and b not in came:
+                if free > 1e-9 and b not in came and b not in settled:
                     came[b] = a
-                    if until_sink and left[b] < -1e-9:
+                    if left[b] < -1e-9:
                         return came, b
                     queue.append(b)
         return came, None
 
     for start in [k for k, value in enumerate(odds) if value > 0]:
-        while left[start] > 1e-9:
-            came, end = reached([start], True)
+        while left[start] > 1e-9 and start not in settled:
+            came, end = reached(start)
             if end is None:
+                # Nothing leads out of these nodes any more, so no later search has to enter them.
+                settled.update(came)
                 break
             steps, b = [], end
             while b != start:
@@ -199,14 +213,18 @@ def source_side(odds: list[float], tied: list[tuple[int, int, float]]) -> list[b
                 room[y][x] += flow
             left[start] -= flow
             left[end] += flow
-    came, _ = reached([k for k, value in enumerate(left) if value > 1e-9], False)
-    return [k in came for k in range(len(odds))]
+    return [k in settled for k in range(len(odds))]
 
 
 def main_text(page: str | None) -> str:
     """The content blocks of a page, joined by empty lines; empty for NULL and for pages without content."""
     blocks = page_blocks(page or "")
     has_main = any(block.inside.main and not block.inside.aside for block in blocks)
+    doubtful = [block for block in blocks if block.inside.main and block.inside.doubt]
+    if not has_main and 2 * sum(len(b.text) for b in doubtful) > sum(len(b.text) for b in blocks):
+        # A class name around it must not hide the main text, which is most of the page.
+        has_main = True
+        blocks = [b._replace(inside=b.inside._replace(aside=False)) if b.inside.main and b.inside.doubt else b for b in blocks]
     kept = source_side([content_odds(block, has_main) for block in blocks], ties(blocks))
     return "\n\n".join(block.text for block, keep in zip(blocks, kept) if keep)
 
