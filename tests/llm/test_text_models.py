@@ -128,6 +128,34 @@ def test_text_probabilities(documents, no_documents):
     assert lm_scoring.score_texts(no_documents, lm_scoring.count_words(no_documents), None).count() == 0
 
 
+def test_every_training_text_shapes_the_scores(spark, documents):
+    vocabulary = tiktoken.Encoding("test", pat_str=lm_scoring.PATTERN, mergeable_ranks=PIECES, special_tokens={})
+    sample = documents.where("doc_id < 200")
+    model = lm_scoring.train_language_model(sample, vocabulary)
+    texts = spark.createDataFrame([(1, "The zebra of the zebra"), (2, ""), (3, "there that")], "doc_id long, text string")
+    more = documents.where("doc_id < 240").select("doc_id", "text").unionAll(texts.where("doc_id = 1"))
+
+    def scores(seen):
+        counts = lm_scoring.count_words(seen)
+        found = {r.doc_id: r.score for r in lm_scoring.score_texts(texts, counts, model).collect()}
+        known = {bytes(r.word): r["count"] for r in counts.words.collect()}
+        for doc_id, text in texts.collect():
+            words, want = text.lower().encode().split(), 0.0
+            speller = lm_scoring.Speller(vocabulary, model.numbers, {})
+            pieces = speller.spell(speller.look_up(words))
+            spelled = attention.next_log_probs(model.weights, pieces, np.array([0]), np.array([len(pieces)]))[1:] / math.log(10)
+            for word in [*words, None]:
+                size = len(speller.spell(speller.look_up([word]))) - 2 if word else 1
+                share = ((known.get(word, 0) if word else counts.texts) + 1) / (counts.tokens + counts.distinct + 1)
+                want += math.log10(0.8 * 10 ** float(spelled[:size].sum()) + 0.2 * share)
+                spelled = spelled[size:]
+            assert found[doc_id] == pytest.approx(want, rel=1e-4)
+        return found
+
+    before, after = scores(documents.where("doc_id < 240")), scores(more)
+    assert after[1] > before[1] and all(after[k] != before[k] for k in (1, 2, 3))
+
+
 def test_token_counts_match_all_splits(documents):
     scores = {piece: -math.log(rank + 2) for piece, rank in PIECES.items()}
 
