@@ -23,6 +23,8 @@ from strata.llm.common import key_runs, run_starts, stored, text_bytes, word_blo
 from strata.llm.components import connected_components
 
 HASH_SEED = 42
+#: Fingerprints of one bucket that are compared in one place; larger buckets are cut into blocks.
+BLOCK_PRINTS = 4096
 
 
 def fingerprint(shingle_words: int) -> Column:
@@ -90,14 +92,14 @@ def bucket_keys(distance: int, chain: int) -> list[Column]:
 
 
 def bucket_links(rows: pa.Table, distance: int) -> pa.RecordBatch:
-    """Links within whole buckets of ``key, probe, fingerprint, doc_id``, sorted by the first two.
+    """Links within whole parts of buckets: ``key, part, probe, fingerprint, doc_id``, sorted by the first three.
 
     Only links that join two groups are returned, so a large group of
     near-copies gives no more links than it has members.
     """
     key, probe = rows["key"].to_numpy(), rows["probe"].to_numpy()
     prints, ids = rows["fingerprint"].to_numpy().view(np.uint64), rows["doc_id"].to_numpy()
-    starts = run_starts(key)
+    starts = run_starts(key, rows["part"].to_numpy())
     left = np.repeat(starts[1:], np.diff(starts)) - np.arange(len(key))
     _, group = np.unique(ids, return_inverse=True)
     own, links = np.flatnonzero(~probe), []
@@ -114,6 +116,23 @@ def bucket_links(rows: pa.Table, distance: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
+def in_parts(rows: DataFrame, block: int) -> DataFrame:
+    """Rows of ``key, probe, fingerprint, doc_id`` with a ``part``, such that any two of a bucket share one.
+
+    A bucket of more than ``block`` rows is cut into blocks by a hash.  Each pair
+    of blocks is one part, so a large group of near-copies is spread over many tasks.
+    """
+    large = rows.groupBy(F.col("key").alias("_key")).agg(F.ceil(F.count("*") / block).alias("blocks")).where("blocks > 1")
+    sized = rows.join(large, F.col("key") == F.col("_key"), "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    own = F.pmod(F.xxhash64("fingerprint", "doc_id"), F.col("blocks"))
+    pairs = F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.least(own, other) * F.col("blocks") + F.greatest(own, other)
+    )
+    # A part of one block alone is only needed where the bucket has no other.
+    wanted = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(F.filter(pairs, lambda part: part % (F.col("blocks") + 1) != 0))
+    return sized.select("key", F.explode(wanted).alias("part"), "probe", "fingerprint", "doc_id")
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 4, distance: int = 4, chain: int | None = None
 ) -> DataFrame:
@@ -132,14 +151,14 @@ def near_duplicates(
     chain = chain or (1 if distinct.count() < 1 << 22 else 2)
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in key_runs(batches, 1):
+        for rows in key_runs(batches, 2):
             yield bucket_links(rows, distance)
 
+    buckets = distinct.select("fingerprint", "doc_id", F.explode(F.array(*bucket_keys(distance, chain))).alias("bucket"))
     found = (
-        distinct.select("fingerprint", "doc_id", F.explode(F.array(*bucket_keys(distance, chain))).alias("bucket"))
-        .select("bucket.key", "bucket.probe", "fingerprint", "doc_id")
-        .repartition("key")
-        .sortWithinPartitions("key", "probe")
+        in_parts(buckets.select("bucket.key", "bucket.probe", "fingerprint", "doc_id"), BLOCK_PRINTS)
+        .repartition("key", "part")
+        .sortWithinPartitions("key", "part", "probe")
         .mapInArrow(links, "a long, b long")
     )
     joined = connected_components(found)

@@ -53,8 +53,15 @@ def test_fingerprints_and_groups(documents, no_documents):
     assert simhash.near_duplicates(no_documents).count() == 0
 
 
-@pytest.mark.parametrize("chain", [1, 2])
-def test_no_near_fingerprint_is_missed(spark, monkeypatch, chain):
+@pytest.mark.parametrize("words", [["a", "b", "x" * 1_200_000, "c", "d", "e", "f"], ["y" * 1_200_000] * 3, ["z" * 2_100_000, "q"]])
+def test_fingerprints_of_texts_with_very_long_words(words):
+    text = " ".join(words)
+    assert simhash._simhash(text.encode(), 4) % (1 << 64) == plain_simhash(text)
+
+
+@pytest.mark.parametrize("chain,block", [(1, 4096), (2, 4096), (1, 3), (2, 2)])
+def test_no_near_fingerprint_is_missed(spark, monkeypatch, chain, block):
+    monkeypatch.setattr(simhash, "BLOCK_PRINTS", block)
     dice = random.Random(chain)
     prints = [dice.getrandbits(64) for _ in range(30)]
     for _ in range(170):
