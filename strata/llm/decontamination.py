@@ -201,7 +201,8 @@ def _altered(
         F.posexplode(
             F.transform(
                 F.sequence(F.lit(0), F.floor(F.size("words") / STRETCH).cast("int")),
-                lambda k: F.slice("words", k * STRETCH + 1, STRETCH + 2 * reach),
+                # As text, which takes less than half the space of an array while it is moved.
+                lambda k: F.concat_ws(" ", F.slice("words", k * STRETCH + 1, STRETCH + 2 * reach)),
             )
         ).alias("stretch", "said"),
     )
@@ -214,7 +215,7 @@ def _altered(
     around = lambda array, at: F.slice(array, (at + 1).cast("int"), 2 * reach + 1)
     return (
         seeds.join(stretches, ["doc_id", "stretch"])
-        .select("doc_id", "item", "at", around("said", F.col("pos") % STRETCH).alias("said"))
+        .select("doc_id", "item", "at", around(F.split("said", " "), F.col("pos") % STRETCH).alias("said"))
         .join(items, "item")
         # Inside the function, both arrays are values that were computed once.
         .where(
