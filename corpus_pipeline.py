@@ -35,9 +35,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
+    """Documents that hold no passage of the benchmark, not even in altered words."""
     found = decontamination.find_passages(docs, read_table(spark, tables_dir, "benchmark"))
-    leaks = found.phrases.select(F.col("doc_id").alias("_leak_id")).distinct()
+    leaks = found.phrases.select("doc_id").unionAll(found.near.select("doc_id")).distinct().select(F.col("doc_id").alias("_leak_id"))
     return docs.join(leaks, docs["doc_id"] == leaks["_leak_id"], "left_anti")
 
 
