@@ -93,6 +93,21 @@ def test_near_vectors(spark, monkeypatch):
     assert embeddings.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0
 
 
+@pytest.mark.parametrize("nearest,least_found", [(None, 1.0), (4, 0.9)])
+def test_links_found_among_many_cells(spark, nearest, least_found):
+    dice = np.random.default_rng(11)
+    base = dice.normal(size=(1500, 32))
+    x = np.concatenate([base, base + dice.normal(size=base.shape) * 0.3])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    rows = [(k, v.tolist(), 1) for k, v in enumerate(x)]
+    found = embeddings.near_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), cells=40, nearest_cells=nearest
+    ).collect()
+    links = (x @ x.T >= 0.93).sum(1) - 1
+    got = np.array([r.n_links for r in sorted(found, key=lambda r: r.vec_id)])
+    assert links.sum() > 1000 and (got <= links).all() and got.sum() >= least_found * links.sum()
+
+
 def test_benchmark_passages(spark, documents, no_documents):
     text = {r.doc_id: r.text for r in documents.collect()}
     items = [
