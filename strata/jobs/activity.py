@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import utc_day
 from strata.jobs.numbers import read_feed
+from strata.operators import joined_spans, within_spans
 from strata.plans import materialize, read_upstream
 from strata.session import work_folder
 from strata.sources import read_table
@@ -70,16 +71,6 @@ FROM refreshes LEFT JOIN spans ON landed_at <= refreshed_at AND (until IS NULL O
 """
 
 
-def joined_spans(spans: DataFrame, key: str) -> DataFrame:
-    """Spans ``[first, until)`` of each ``key``, overlapping and touching ones made one; NULL keys are left out."""
-    order = Window.partitionBy(key).orderBy("first", "until")
-    before = F.max("until").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    apart = F.coalesce(F.col("first") > before, F.lit(True)).cast("long")
-    known = spans.where(F.col(key).isNotNull()).select(key, "first", "until").distinct()
-    numbered = known.withColumn("apart", apart).withColumn("group", F.sum("apart").over(order))
-    return numbered.groupBy(key, "group").agg(F.min("first").alias("first"), F.max("until").alias("until")).drop("group")
-
-
 def served_withdrawals(
     feed: DataFrame, withdrawals: DataFrame, first: datetime = FIRST_REFRESH, last: datetime = LAST_REFRESH
 ) -> DataFrame:
@@ -125,6 +116,46 @@ def numbers_served_withdrawals(spark: SparkSession, tables_dir: str) -> DataFram
     return served_withdrawals(read_feed(spark, tables_dir), read_table(spark, tables_dir, "feed_withdrawals"))
 
 
+ROWS_TO_RECHECK_SQL = """
+WITH spans AS (
+  SELECT DISTINCT source, landed_at AS first,
+         (SELECT min(withdrawn_at) FROM feed_withdrawals w WHERE w.file_name = f.file_name AND w.withdrawn_at >= f.landed_at) AS until
+  FROM number_feed f WHERE source IS NOT NULL
+), marked AS (
+  SELECT *, coalesce(first > max(until) OVER (PARTITION BY source ORDER BY first, until ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS apart
+  FROM spans WHERE first < until
+), numbered AS (
+  SELECT *, sum(apart::INT) OVER (PARTITION BY source ORDER BY first, until ROWS UNBOUNDED PRECEDING) AS period FROM marked
+), periods AS (
+  SELECT source, min(first) AS suspect_from, max(until) AS suspect_until FROM numbered GROUP BY source, period
+)
+SELECT f.id, f.source, f.file_name, f.landed_at, p.suspect_from, p.suspect_until
+FROM number_feed f JOIN periods p ON f.source = p.source AND f.landed_at >= p.suspect_from AND f.landed_at < p.suspect_until
+"""
+
+
+def rows_to_recheck(feed: DataFrame, withdrawals: DataFrame) -> DataFrame:
+    """Feed rows that landed while their source had a file in the feed that it took back later.
+
+    A suspect period begins when such a file lands and ends with the next notice for
+    it; periods of one source that overlap or touch are one.  Returns ``id, source,
+    file_name, landed_at, suspect_from, suspect_until``, with a row at most once.
+    """
+    # Only the landings of withdrawn files are looked at, one row for each.
+    landings = feed.where("source IS NOT NULL").select("source", "file_name", F.col("landed_at").alias("first"))
+    notices = withdrawals.select(F.col("file_name").alias("_file"), "withdrawn_at").distinct()
+    taken_back = (F.col("file_name") == F.col("_file")) & (F.col("withdrawn_at") >= F.col("first"))
+    spans = landings.join(notices, taken_back).groupBy("source", "file_name", "first").agg(F.min("withdrawn_at").alias("until"))
+    periods = joined_spans(spans.where("first < until"), "source")
+    found = within_spans(feed.select("id", "source", "file_name", "landed_at"), periods, "source", "landed_at")
+    return found.withColumnsRenamed({"first": "suspect_from", "until": "suspect_until"})
+
+
+def numbers_rows_to_recheck(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows to check again, because their source was sending files at the time that it later withdrew."""
+    return rows_to_recheck(read_feed(spark, tables_dir), read_table(spark, tables_dir, "feed_withdrawals"))
+
+
 ACTIVITY_STREAM_SQL = """
 WITH feed AS (
   SELECT *, CAST(emitted_at AS DATE) AS day, coalesce(landed_at >= date_trunc('day', emitted_at) + INTERVAL 48 HOUR, false) AS late FROM number_feed

@@ -13,6 +13,7 @@ from strata.operators.columns import (
 )
 from strata.operators.landed_text import LINE_STATUS, landed_file_summary, load_landed_text, split_landed_lines
 from strata.operators.sessions import sessions
+from strata.operators.spans import joined_spans, within_spans
 from strata.operators.summaries import bucket_counts, count_by, preview, threshold_sweep
 
 __all__ = [
@@ -22,6 +23,7 @@ __all__ = [
     "count_by",
     "derive_column",
     "flag_below",
+    "joined_spans",
     "landed_file_summary",
     "load_landed_text",
     "preview",
@@ -31,4 +33,5 @@ __all__ = [
     "split_landed_lines",
     "stamp_rows",
     "threshold_sweep",
+    "within_spans",
 ]

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from strata.jobs import activity, tables
 from strata.jobs.people_history import dated_roles
-from strata.operators import sessions
+from strata.operators import sessions, within_spans
 from strata.sinks import clustered_overwrite
 from strata.streaming.activity import merge_activity, read_activity, read_late_rows
 from strata.streaming.history import merge_history, read_history, value_on
+from tests.helpers import physical_plan
 
 START = datetime(2026, 1, 1, tzinfo=timezone.utc)
 FEED = "id long, source string, emitted_at timestamp, landed_at timestamp, file_name string"
@@ -90,6 +91,27 @@ def test_sessions_of_a_very_busy_user(spark):
     assert sorted(map(tuple, found)) == sorted((*row[:4], len(row[4])) for row in want)
 
 
+def test_rows_within_spans_equal_the_plain_range_join(spark):
+    dice, second = random.Random(9), timedelta(seconds=1)
+    moment = lambda: START + dice.randrange(-40_000_000, 400_000_000) * second
+    rows = [(k, dice.choice("aaab"), moment()) for k in range(1500)] + [(-1, None, START), (-2, "a", None)]
+    spans = []
+    for k in range(120):
+        first = dice.choice(rows[:1500])[2]
+        # From an instant to decades, some of them backwards or repeated.
+        spans += [(dice.choice("aabc"), first, first + dice.choice([-5, 0, 1, 3600, 172_800, 8_294_400, 900_000_000]) * second)] * dice.choice([1, 1, 2])
+    until = dice.choice(rows[:1500])[2]
+    spans += [("a", until - 7200 * second, until), (None, START, until), ("a", None, until), ("a", START, None)]
+    found = within_spans(
+        spark.createDataFrame(rows, "id long, source string, at timestamp"), spark.createDataFrame(spans, "source string, first timestamp, until timestamp"),
+        "source", "at",
+    )
+    assert "CartesianProduct" not in physical_plan(found) and "NestedLoop" not in physical_plan(found)
+    want = Counter((k, first, until) for k, key, at in rows for name, first, until in spans if key and key == name and at and first and until and first <= at < until)
+    utc = lambda value: value.replace(tzinfo=timezone.utc)
+    assert Counter((r.id, utc(r["first"]), utc(r.until)) for r in found.collect()) == want and len(want) > 1000
+
+
 def read_share(rows, column):
     spans = defaultdict(list)
     for row in rows:

@@ -8,6 +8,7 @@ from tests.helpers import assert_same_rows, multiset
 
 JOBS_WITH_SQL = [
     (activity.numbers_served_withdrawals, activity.SERVED_WITHDRAWALS_SQL),
+    (activity.numbers_rows_to_recheck, activity.ROWS_TO_RECHECK_SQL),
     (people.people_headcount_subtotals, people.HEADCOUNT_SUBTOTALS_SQL),
     (people.role_top_names, people.ROLE_TOP_NAMES_SQL),
     (tables.events_user_sessions, tables.EVENTS_USER_SESSIONS_SQL),
@@ -76,6 +77,7 @@ def test_job_matches_sql(spark, small_tables, monkeypatch, job, sql):
 
 ODD_JOBS = [
     (activity.numbers_served_withdrawals, activity.SERVED_WITHDRAWALS_SQL),
+    (activity.numbers_rows_to_recheck, activity.ROWS_TO_RECHECK_SQL),
     (people.people_headcount_subtotals, people.HEADCOUNT_SUBTOTALS_SQL),
     (people.role_top_names, people.ROLE_TOP_NAMES_SQL),
     (tables.events_user_sessions, tables.EVENTS_USER_SESSIONS_SQL),
