@@ -118,14 +118,14 @@ def numbers_served_withdrawals(spark: SparkSession, tables_dir: str) -> DataFram
 
 ROWS_TO_RECHECK_SQL = """
 WITH spans AS (
-  SELECT DISTINCT source, landed_at AS first,
-         (SELECT min(withdrawn_at) FROM feed_withdrawals w WHERE w.file_name = f.file_name AND w.withdrawn_at >= f.landed_at) AS until
-  FROM number_feed f WHERE source IS NOT NULL
+  SELECT DISTINCT source, landed_at - INTERVAL 2 HOUR AS first, landed_at + INTERVAL 2 HOUR AS until
+  FROM number_feed f
+  WHERE source IS NOT NULL AND EXISTS (FROM feed_withdrawals w WHERE w.file_name = f.file_name AND w.withdrawn_at >= f.landed_at)
 ), marked AS (
-  SELECT *, coalesce(first > max(until) OVER (PARTITION BY source ORDER BY first, until ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS apart
-  FROM spans WHERE first < until
+  SELECT *, coalesce(first > max(until) OVER (PARTITION BY source ORDER BY first ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS apart
+  FROM spans
 ), numbered AS (
-  SELECT *, sum(apart::INT) OVER (PARTITION BY source ORDER BY first, until ROWS UNBOUNDED PRECEDING) AS period FROM marked
+  SELECT *, sum(apart::INT) OVER (PARTITION BY source ORDER BY first ROWS UNBOUNDED PRECEDING) AS period FROM marked
 ), periods AS (
   SELECT source, min(first) AS suspect_from, max(until) AS suspect_until FROM numbered GROUP BY source, period
 )
@@ -134,25 +134,25 @@ FROM number_feed f JOIN periods p ON f.source = p.source AND f.landed_at >= p.su
 """
 
 
-def rows_to_recheck(feed: DataFrame, withdrawals: DataFrame) -> DataFrame:
-    """Feed rows that landed while their source had a file in the feed that it took back later.
+def rows_to_recheck(feed: DataFrame, withdrawals: DataFrame, around: timedelta = timedelta(hours=2)) -> DataFrame:
+    """Feed rows that landed shortly before or after a file that their source took back later.
 
-    A suspect period begins when such a file lands and ends with the next notice for
-    it; periods of one source that overlap or touch are one.  Returns ``id, source,
-    file_name, landed_at, suspect_from, suspect_until``, with a row at most once.
+    A suspect period reaches from ``around`` before such a file's landing to as long
+    after it; periods of one source that overlap or touch are one.  Returns ``id,
+    source, file_name, landed_at, suspect_from, suspect_until``, with a row at most
+    once.
     """
-    # Only the landings of withdrawn files are looked at, one row for each.
-    landings = feed.where("source IS NOT NULL").select("source", "file_name", F.col("landed_at").alias("first"))
-    notices = withdrawals.select(F.col("file_name").alias("_file"), "withdrawn_at").distinct()
-    taken_back = (F.col("file_name") == F.col("_file")) & (F.col("withdrawn_at") >= F.col("first"))
-    spans = landings.join(notices, taken_back).groupBy("source", "file_name", "first").agg(F.min("withdrawn_at").alias("until"))
-    periods = joined_spans(spans.where("first < until"), "source")
-    found = within_spans(feed.select("id", "source", "file_name", "landed_at"), periods, "source", "landed_at")
+    notices = withdrawals.groupBy(F.col("file_name").alias("_file")).agg(F.max("withdrawn_at").alias("withdrawn_at"))
+    taken_back = (F.col("file_name") == F.col("_file")) & (F.col("withdrawn_at") >= F.col("landed_at"))
+    landings = feed.join(notices, taken_back, "left_semi").select("source", F.unix_micros("landed_at").alias("at")).distinct()
+    reach = around // timedelta(microseconds=1)
+    spans = landings.select("source", F.timestamp_micros(F.col("at") - reach).alias("first"), F.timestamp_micros(F.col("at") + reach).alias("until"))
+    found = within_spans(feed.select("id", "source", "file_name", "landed_at"), joined_spans(spans, "source"), "source", "landed_at")
     return found.withColumnsRenamed({"first": "suspect_from", "until": "suspect_until"})
 
 
 def numbers_rows_to_recheck(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows to check again, because their source was sending files at the time that it later withdrew."""
+    """Rows to check again, because their source sent a file around the same time that it later withdrew."""
     return rows_to_recheck(read_feed(spark, tables_dir), read_table(spark, tables_dir, "feed_withdrawals"))
 
 

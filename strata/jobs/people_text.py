@@ -8,6 +8,7 @@ their raw text.  See :mod:`strata.functions.text` for the exact rule.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from strata.operators.landed_text import rejects_view, typed_view
 from strata.plans import Layer, refresh_layers
 from strata.session import work_folder
 from strata.sources import read_table
-from strata.streaming import landed_stream, latest_rows_stream
+from strata.streaming import landed_stream, latest_rows_stream, read_latest
 from strata.streaming.landed_text import checked_schema
 
 # The header line of every landed people file, field by field.
@@ -190,16 +191,29 @@ QUALIFY row_number() OVER (
 )
 
 
+ROSTER_SCHEMA = "name string, age int, role string, file_name string, line_no long, landed_at timestamp"
+
+
 def people_roster_stream(
-    spark: SparkSession, checked_path: str, deliveries: DataFrame, path: str, checkpoint: str, **limits: int
+    spark: SparkSession, checked_path: str, deliveries: Callable[[SparkSession], DataFrame], root: str, checkpoint: str,
+    processing_time: str | None = None, **limits: int,
 ) -> StreamingQuery:
-    """Keep one current row per person name at ``path``: the line that arrived last.
+    """Keep one current row per person name under ``root``: the line that arrived last.
 
     The stream follows the table of checked lines at ``checked_path``, whose
-    rejected lines stay there as the quarantine.
+    rejected lines stay there as the quarantine.  ``deliveries`` reads when files
+    landed; it is called for each micro-batch, so that new files have a time too.
     """
     schema = checked_schema(spark, PEOPLE_LINE_SCHEMA, PEOPLE_INT_FIELDS)
     valid = typed_view(landed_stream(spark, checked_path, schema, **limits), PEOPLE_LINE_COLUMNS, PEOPLE_INT_FIELDS)
-    arrived = valid.join(first_landings(deliveries), "file_name", "left")
+
+    def arrived(batch: DataFrame) -> DataFrame:
+        return batch.join(first_landings(deliveries(batch.sparkSession)), "file_name", "left")
+
     order = ["landed_at", "file_name", "line_no", "age", "role"]
-    return latest_rows_stream(arrived, "name", order, path, checkpoint)
+    return latest_rows_stream(valid, "name", order, root, checkpoint, prepare=arrived, processing_time=processing_time)
+
+
+def read_roster(spark: SparkSession, root: str) -> DataFrame:
+    """The current row of each person name under ``root``."""
+    return read_latest(spark, root, spark.createDataFrame([], ROSTER_SCHEMA).schema)

@@ -63,8 +63,9 @@ def table_scan(spark: SparkSession, path: str, fmt: str = "delta") -> DataFrame:
     """
     df = spark.read.format(fmt).load(path)
     if fmt in _EXTENSION_FORMATS:
-        for f in df.inputFiles():
-            found = _file_format(f)
+        # The file of one row tells, however many files there are.
+        for row in df.select("_metadata.file_name").head(1):
+            found = _file_format(row.file_name)
             if found is not None and found != fmt:
                 raise FormatMismatchError(f"{path} holds {found} files; it cannot be read as {fmt}")
     return df

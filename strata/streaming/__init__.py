@@ -14,7 +14,7 @@ from strata.streaming.layers import (
     silver_stream,
     stream_layer,
 )
-from strata.streaming.landed_text import checked_lines_stream, latest_rows_stream, read_checked_lines
+from strata.streaming.landed_text import checked_lines_stream, latest_rows_stream, read_checked_lines, read_latest
 
 __all__ = [
     "bronze_stream",
@@ -22,6 +22,7 @@ __all__ = [
     "landed_stream",
     "latest_rows_stream",
     "read_checked_lines",
+    "read_latest",
     "run_until_caught_up",
     "silver_stream",
     "stream_layer",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from strata.operators.landed_text import LINE_STATUS, rejects_view, split_landed_lines, typed_view
-from strata.sinks import parquet_overwrite
+from strata.sinks import commit_versions
 from strata.sources import parquet_scan
+from strata.streaming.history import read_buckets, write_buckets
 from strata.streaming.layers import landed_stream, stream_layer
 
+LATEST = "latest"
+
 
 def checked_lines_stream(
     spark: SparkSession,
@@ -58,25 +61,48 @@ def read_checked_lines(
     return typed_view(stored, schema.names, int_fields), rejects_view(stored, schema.names)
 
 
+def merge_latest(rows: DataFrame, root: str, key: str, order: Sequence[str], buckets: int = 64) -> None:
+    """Merge rows into the table under ``root`` that has the latest row of each ``key``.
+
+    Latest is the greatest by ``order``, NULL lowest and text by its UTF-8
+    bytes, so neither repeated rows nor their order of arrival matter.  Only the
+    buckets of keys that occur in ``rows`` are written anew, and readers see them
+    change all at once.  The number of ``buckets`` must stay the same.
+    """
+    spark = rows.sparkSession
+    latest = F.max(F.struct(*order)).alias("latest")
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("bucket")
+    # Rows are reduced before the shuffle, so a key with a large share of them costs one row per task.
+    new = rows.groupBy(bucket, key).agg(latest).select("bucket", key, "latest.*").persist()
+    try:
+        touched = [row.bucket for row in new.select("bucket").distinct().collect()]
+        if touched:
+            known = read_latest(spark, root, new.drop("bucket").schema, touched).withColumn("bucket", bucket)
+            merged = known.unionByName(new).groupBy("bucket", key).agg(latest).select("bucket", key, "latest.*")
+            commit_versions(spark, root, write_buckets(merged, root, LATEST, touched))
+    finally:
+        new.unpersist()
+
+
+def read_latest(spark: SparkSession, root: str, schema: StructType, buckets: Sequence[int] | None = None) -> DataFrame:
+    """The latest rows under ``root`` as of the last merged batch; ``schema`` has the key and the columns that order them."""
+    return read_buckets(spark, root, LATEST, schema, buckets)
+
+
 def latest_rows_stream(
-    rows: DataFrame, key: str, order: Sequence[str], path: str, checkpoint: str, processing_time: str | None = None
+    rows: DataFrame, key: str, order: Sequence[str], root: str, checkpoint: str, buckets: int = 64,
+    prepare: Callable[[DataFrame], DataFrame] | None = None, processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Keep the latest row of each ``key`` at ``path`` while ``rows``, a stream, brings new ones.
+    """Keep the latest row of each ``key`` under ``root`` while ``rows``, a stream, brings new ones.
 
-    Latest is the greatest by ``order``, NULL lowest and text by its UTF-8
-    bytes, so neither repeated rows nor their order of arrival matter.  The
-    result has ``key`` and the columns of ``order``.  The state holds one row
-    per key; each micro-batch replaces the stored table with it, and one that
-    failed is repeated from the checkpoint.  Rows are reduced before the
-    shuffle, so a key with a large share of them costs one row per task.
+    See :func:`merge_latest`; :func:`read_latest` returns the result.  ``prepare``
+    works on each micro-batch first, for example to join a table as it stands then.
+    A batch that failed is repeated from the checkpoint, which changes nothing twice.
     """
-    latest = rows.groupBy(key).agg(F.max(F.struct(*order)).alias("latest")).select(key, "latest.*")
-    # A table for readers that come before the first rows.
-    rows.sparkSession.createDataFrame([], latest.schema).write.mode("ignore").parquet(path)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        parquet_overwrite(batch, path)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_latest(prepare(batch) if prepare else batch, root, key, order, buckets)
 
-    writer = latest.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(store)
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()

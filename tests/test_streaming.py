@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from strata.jobs.people_text import PEOPLE_INT_FIELDS, PEOPLE_LINE_HEADER
 from strata.operators import scale_column, stamp_rows
 from strata.plans import layer_path
+from strata.sinks import current_versions
 from strata.streaming import (
     bronze_stream,
     checked_lines_stream,
     landed_stream,
     latest_rows_stream,
     read_checked_lines,
+    read_latest,
     run_until_caught_up,
     silver_stream,
 )
@@ -178,7 +180,7 @@ def test_latest_rows_follow_late_and_repeated_files(spark, scratch):
             spark.createDataFrame(rows, schema).write.mode("append").parquet(landing)
         stream = landed_stream(spark, landing, schema)
         run_until_caught_up(latest_rows_stream(stream, "name", ["day", "role"], path, ckpt))
-        return {r.name: (r.day, r.role) for r in spark.read.parquet(path).collect()}
+        return {r.name: (r.day, r.role) for r in read_latest(spark, path, schema).collect()}
 
     spark.createDataFrame([], schema).write.parquet(landing)
     assert land_and_run() == {}
@@ -188,3 +190,8 @@ def test_latest_rows_follow_late_and_repeated_files(spark, scratch):
     latest = land_and_run(("Ann", 1, "c"), ("Ann", 2, "b"), (None, 1, "b"), ("Bo", None, None))
     assert latest == {"Ann": (2, "b"), None: (1, "b"), "Bo": (None, None)}
     assert land_and_run() == latest
+    # Only the bucket of the one name that comes now is written anew.
+    before = current_versions(spark, path)
+    assert land_and_run(("Bo", 1, "d")) == {**latest, "Bo": (1, "d")}
+    changed = [name for name, version in current_versions(spark, path).items() if before.get(name) != version]
+    assert len(changed) == 1 and len(before) > 1
