@@ -1,9 +1,10 @@
 """Score texts with a language model trained on the corpus itself.
 
 Texts are read as lower-cased words.  The model spells them in subword pieces and
-gives each piece a probability from the pieces before it.  It is trained on a sample;
-so that all training texts shape the score, a word's probability is mixed with its
-share in the counts over all of them.  For comparison, every text also gets its
+gives each piece a probability from the pieces before it.  It is trained on every
+window of all training texts: in each round the tasks train copies of the model, each
+on its own texts, and the next round starts from their mean.  A word's probability is
+mixed with its share in the counts over all training texts.  For comparison, every text also gets its
 probability under the counts alone.  Counts of frequent words go to every task, and
 rare words are looked up by a join.
 """
@@ -11,6 +12,7 @@ rare words are looked up by a join.
 from __future__ import annotations
 
 import base64
+import re
 from array import array
 from collections import Counter
 from collections.abc import Iterator, Mapping
@@ -22,7 +24,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.attention import Attention, next_log_probs, train_attention
+from strata.llm.attention import SCORED, Attention, Trainer, new_attention, next_log_probs, pair_counts
 from strata.llm.common import spread, stored, text_bytes, word_blocks
 
 #: How the vocabulary cuts a text before it looks for pieces.
@@ -36,6 +38,11 @@ COMMON_PIECES = 1024
 WORDS_KEPT, WORDS_AT_ONCE = 1 << 20, 1 << 17
 #: Weight of the word counts in the probability of each word.
 COUNTED = 0.2
+#: Each text is trained on in one of the rounds; a corpus of fewer windows is read more than once.
+ROUNDS, LEAST_WINDOWS = 4, 100_000
+PIECES_AT_ONCE, WEIGHTS_AT_ONCE = 1 << 20, 1 << 12
+#: White space inside a word, as the vocabulary sees it.
+_INNER_SPACE = re.compile(r"[^\S ]")
 
 
 class WordCounts(NamedTuple):
@@ -62,6 +69,15 @@ def read_pieces(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("pieces", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def word_pieces(vocabulary: tiktoken.Encoding, words: list[bytes]) -> list[int]:
+    """The pieces of words, each word cut on its own with a space before it."""
+    texts = [" " + word.decode("utf-8", "replace") for word in words]
+    joined = "".join(texts)
+    if _INNER_SPACE.search(joined):
+        return [piece for text in texts for piece in vocabulary.encode_ordinary(text)]
+    return vocabulary.encode_ordinary(joined)
+
+
 def count_words(texts: DataFrame) -> WordCounts:
     """Count the lower-cased words between white space over all texts."""
 
@@ -92,28 +108,46 @@ def count_words(texts: DataFrame) -> WordCounts:
 
 
 class Speller:
-    """Words as pieces.  Each distinct word is cut once and then known by its number."""
+    """Words as pieces.  Each distinct word is cut once and then known by its number; without a vocabulary it has no pieces."""
 
-    def __init__(self, vocabulary: tiktoken.Encoding, numbers: Mapping[int, int], counts: Mapping[bytes, int]) -> None:
+    def __init__(
+        self, vocabulary: tiktoken.Encoding | None, numbers: Mapping[int, int], counts: Mapping[bytes, int]
+    ) -> None:
         self.vocabulary, self.numbers, self.frequent = vocabulary, numbers, counts
         self.known: dict[bytes, int] = {}
+        self.parts: dict[int, tuple[bool, list[int]]] = {}
         self.words: list[bytes] = []
         self.pieces, self.ends, self.counts = array("i"), array("q", [0]), array("q")
 
     def look_up(self, words: list[bytes]) -> np.ndarray:
         """The number of each word."""
-        for word in set(words).difference(self.known):
-            self.known[word] = len(self.words)
-            self.words.append(word)
-            for piece in self.vocabulary.encode_ordinary(" " + word.decode("utf-8", "replace")):
-                if piece in self.numbers:
-                    self.pieces.append(self.numbers[piece])
-                else:
-                    self.pieces.extend(1 + byte for byte in self.vocabulary.decode_single_token_bytes(piece))
-            self.ends.append(len(self.pieces))
-            self.counts.append(self.frequent.get(word, -1))
+        new = list(set(words).difference(self.known))
+        if new:
+            self.known.update(zip(new, range(len(self.words), len(self.words) + len(new))))
+            self.words += new
+            self.counts.extend([self.frequent.get(word, -1) for word in new])
+            self.cut(new)
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
+    def cut(self, words: list[bytes]) -> None:
+        """Append the pieces of new words."""
+        if self.vocabulary is None:
+            self.ends.extend([0] * len(words))
+            return
+        for piece in word_pieces(self.vocabulary, words):
+            if piece not in self.parts:
+                own = self.vocabulary.decode_single_token_bytes(piece)
+                spelled = [self.numbers[piece]] if piece in self.numbers else [1 + byte for byte in own]
+                self.parts[piece] = own.startswith(b" "), spelled
+            leads, spelled = self.parts[piece]
+            # A piece with a space before it starts a word, and so ends the one before.
+            if leads:
+                self.ends.append(len(self.pieces))
+            self.pieces.extend(spelled)
+        # The first of these words ended the last one before, whose end was known.
+        del self.ends[-len(words)]
+        self.ends.append(len(self.pieces))
+
     def sizes(self, words: np.ndarray) -> np.ndarray:
         """The number of pieces of each word."""
         ends = np.frombuffer(self.ends, np.int64)
@@ -133,24 +167,132 @@ def _joined(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return np.concatenate(texts), np.cumsum(lengths) - lengths, lengths
 
 
+def common_pieces(words: DataFrame, vocabulary: tiktoken.Encoding) -> dict[int, int]:
+    """The most frequent pieces of counted words, with the numbers that the model gives them."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(vocabulary.n_vocab, np.int64)
+        for batch in batches:
+            # Words of one count are cut together.
+            batch = batch.sort_by("count")
+            found, counts = batch.column("word").to_pylist(), batch.column("count").to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(counts)) + 1).tolist(), len(found)] if found else [0]
+            for first, last in zip(edges, edges[1:]):
+                pieces = np.array(word_pieces(vocabulary, found[first:last]), np.int64)
+                if last - first > 1:
+                    total += np.bincount(pieces, minlength=len(total)) * counts[first]
+                else:
+                    np.add.at(total, pieces, counts[first])
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["piece", "n"])
+
+    pieces = words.select("word", "count").mapInArrow(counted, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    common = pieces.orderBy(F.desc("n"), "piece").limit(COMMON_PIECES).collect()
+    return {row.piece: 257 + k for k, row in enumerate(common)}
+
+
+def spell_texts(texts: DataFrame, vocabulary: tiktoken.Encoding, numbers: Mapping[int, int], seed: int) -> DataFrame:
+    """All texts as 16-bit pieces, dealt to the rounds of the training by ``doc_id``: ``round, pieces``."""
+    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, numbers))
+
+    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        speller = Speller(*shared.value, {})
+        for batch in batches:
+            first, size, found = 0, 0, []
+            for row, text in enumerate(text_bytes(batch.column("text")), 1):
+                if len(speller.words) > WORDS_KEPT:
+                    speller = Speller(*shared.value, {})
+                words = np.concatenate([np.zeros(0, np.int64), *map(speller.look_up, word_blocks(text))])
+                found.append(speller.spell(words).astype(np.int16).tobytes())
+                size += len(found[-1])
+                if row == batch.num_rows or size > 16 * PIECES_AT_ONCE:
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("round").slice(first, row - first), pa.array(found, pa.binary())], ["round", "pieces"]
+                    )
+                    first, size, found = row, 0, []
+
+    dealt = texts.select((spread("doc_id", seed=seed) % ROUNDS).cast("int").alias("round"), "text")
+    return stored(dealt.mapInArrow(spelled, "round int, pieces binary"), "spelled-texts")
+
+
+def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Spelled texts in lists of about ``PIECES_AT_ONCE`` pieces."""
+    waiting, size = [], 0
+    for batch in batches:
+        for pieces in batch.column("pieces"):
+            waiting.append(np.frombuffer(pieces.as_buffer(), np.int16))
+            size += len(waiting[-1])
+            if size > PIECES_AT_ONCE:
+                yield waiting
+                waiting, size = [], 0
+    if waiting:
+        yield waiting
+
+
+def count_pairs(spelled: DataFrame, size: int) -> np.ndarray:
+    """How often each piece follows each other one in all spelled texts."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size * size, np.int64)
+        for texts in _sequences(batches):
+            total += pair_counts(np.concatenate(texts), size)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["pair", "n"])
+
+    found = spelled.select("pieces").mapInArrow(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    pairs = np.zeros(size * size, np.int64)
+    pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
+    return pairs
+
+
+def train_round(model: Attention, spelled: DataFrame, passes: int, rate: float) -> Attention:
+    """The mean of the models that the tasks train, each on all windows of its own texts, weighted by their pieces."""
+    shared = spelled.sparkSession.sparkContext.broadcast(model)
+
+    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trainer, seen = None, 0
+        for texts in _sequences(batches):
+            trainer = trainer or Trainer(shared.value, rate)
+            for _ in range(passes):
+                trainer.train(*_joined(texts))
+            seen += sum(map(len, texts))
+        if trainer:
+            weights = np.concatenate([w.ravel() for w in trainer.model[:-1]]).astype(np.float64) * seen
+            parts = [weights[k : k + WEIGHTS_AT_ONCE].tobytes() for k in range(0, len(weights), WEIGHTS_AT_ONCE)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary()), pa.array([seen] * len(parts), pa.int64())],
+                ["part", "weights", "n"],
+            )
+
+    def mean(rows: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(w.as_buffer()) for w in rows["weights"]) / sum(rows["n"].to_pylist())
+        return pa.table({"part": rows["part"][:1], "weights": pa.array([total.tobytes()], pa.binary())})
+
+    copies = spelled.select("pieces").mapInArrow(trained, "part int, weights binary, n long")
+    found = copies.groupBy("part").applyInArrow(mean, "part int, weights binary").toArrow().sort_by("part")
+    if not found.num_rows:
+        return model
+    weights = np.frombuffer(b"".join(found["weights"].to_pylist())).astype(np.float32)
+    ends = np.cumsum([w.size for w in model[:-1]])
+    return Attention(*(w.reshape(old.shape) for w, old in zip(np.split(weights, ends[:-1]), model)), model.class_of)
+
+
 def train_language_model(
-    texts: DataFrame, vocabulary: tiktoken.Encoding, sample_rows: int = 1500, seed: int = 9
+    texts: DataFrame, vocabulary: tiktoken.Encoding, counts: WordCounts | None = None, seed: int = 9
 ) -> LanguageModel | None:
-    """Train on about ``sample_rows`` whole texts, chosen by a hash of ``doc_id``; no model without texts."""
-    under = int(min(1.0, sample_rows / max(1, texts.count())) * (1 << 60))
-    sample = texts.where(spread("doc_id", seed=seed) <= F.lit(under)).select("doc_id", "text").orderBy("doc_id", "text").toArrow()
-    words = [[w for block in word_blocks(text) for w in block] for text in text_bytes(sample["text"].combine_chunks())] if sample.num_rows else []
-    if not any(words):
+    """Train on all ``texts``, which have ``doc_id`` and ``text``; no model without words.
+
+    ``counts`` are those of :func:`count_words` over the same texts, if they are known.
+    """
+    numbers = common_pieces((counts or count_words(texts)).words, vocabulary)
+    if not numbers:
         return None
-    # At first every piece has its own number, to see which are common.
-    every = {piece: 257 + piece for piece in range(vocabulary.n_vocab)}
-    first = Speller(vocabulary, every, {})
-    seen = Counter(np.concatenate([first.spell(first.look_up(text)) for text in words]).tolist())
-    common = sorted((piece for piece in seen if piece >= 257), key=lambda piece: (-seen[piece], piece))[:COMMON_PIECES]
-    numbers = {piece - 257: 257 + k for k, piece in enumerate(common)}
-    speller = Speller(vocabulary, numbers, {})
-    pieces, starts, lengths = _joined([speller.spell(speller.look_up(text)) for text in words])
-    return LanguageModel(vocabulary, numbers, train_attention(pieces, starts, lengths, 257 + COMMON_PIECES))
+    spelled, size = spell_texts(texts, vocabulary, numbers, seed), 257 + COMMON_PIECES
+    pairs = count_pairs(spelled, size)
+    model, passes = new_attention(pairs, size), -(-LEAST_WINDOWS * SCORED // int(pairs.sum()))
+    for k in range(ROUNDS):
+        model = train_round(model, spelled.where(F.col("round") == k), passes, 0.01 * (1 - k / ROUNDS))
+    return LanguageModel(vocabulary, numbers, model)
 
 
 def score_texts(docs: DataFrame, counts: WordCounts, model: LanguageModel | None) -> DataFrame:
@@ -176,7 +318,7 @@ def score_texts(docs: DataFrame, counts: WordCounts, model: LanguageModel | None
             waiting, first, words = [], 0, 0
             for row, text in enumerate(text_bytes(batch.column("text")), 1):
                 if speller is None or len(speller.words) > WORDS_KEPT:
-                    speller = Speller(model.vocabulary, model.numbers, frequent) if model else Speller(_NoPieces(), {}, frequent)
+                    speller = Speller(model.vocabulary, model.numbers, frequent) if model else Speller(None, {}, frequent)
                 numbers = np.concatenate([np.zeros(0, np.int64), *map(speller.look_up, word_blocks(text))])
                 count = np.frombuffer(speller.counts, np.int64)[numbers] if len(numbers) else numbers
                 rare = [speller.words[k] for k in numbers[count < 0].tolist()]
@@ -215,13 +357,6 @@ def score_texts(docs: DataFrame, counts: WordCounts, model: LanguageModel | None
     )
 
 
-class _NoPieces:
-    """A vocabulary for counting words only."""
-
-    def encode_ordinary(self, text: str) -> list[int]:
-        return []
-
-
 def _rows(ids: pa.Array, texts: list[tuple], model: LanguageModel | None) -> pa.RecordBatch:
     """The rows of some texts, whose pieces the model scores together; the scores leave out their rare words."""
     known, shares, spelled, rare = zip(*texts)

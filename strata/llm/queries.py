@@ -113,7 +113,7 @@ def document_probabilities(spark: SparkSession, tables_dir: str, vocabulary: str
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     seen = docs.where(~held_out)
     counts = lm_scoring.count_words(seen)
-    model = lm_scoring.train_language_model(seen, lm_scoring.read_pieces(vocabulary))
+    model = lm_scoring.train_language_model(seen, lm_scoring.read_pieces(vocabulary), counts)
     return lm_scoring.score_texts(docs, counts, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(counts.tokens).cast("long").alias("train_tokens"), "base_score", "score",

@@ -156,6 +156,47 @@ def test_every_training_text_shapes_the_scores(spark, documents):
     assert after[1] > before[1] and all(after[k] != before[k] for k in (1, 2, 3))
 
 
+def test_every_training_text_shapes_the_model(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "LEAST_WINDOWS", 1, raising=False)
+    vocabulary = tiktoken.Encoding("test", pat_str=lm_scoring.PATTERN, mergeable_ranks=PIECES, special_tokens={})
+    texts = spark.range(0, 9000, 1, 3).select(F.col("id").alias("doc_id"), F.concat(F.lit("then there are "), F.col("id")).alias("text"))
+    before = lm_scoring.train_language_model(texts, vocabulary).weights
+    again = lm_scoring.train_language_model(texts, vocabulary).weights
+    assert all(np.array_equal(a, b) for a, b in zip(before, again))
+    for changed in (1, 8000):
+        text = F.when(F.col("doc_id") == changed, "other then the").otherwise(F.col("text"))
+        after = lm_scoring.train_language_model(texts.withColumn("text", text), vocabulary).weights
+        assert not np.array_equal(after.piece, before.piece)
+
+
+def test_training_counts_all_pieces(documents):
+    vocabulary = tiktoken.Encoding("test", pat_str=lm_scoring.PATTERN, mergeable_ranks=PIECES, special_tokens={})
+    few = documents.where("doc_id < 60 OR doc_id BETWEEN 1000 AND 1004")
+    numbers = lm_scoring.common_pieces(lm_scoring.count_words(few).words, vocabulary)
+    speller, pieces, pairs = lm_scoring.Speller(vocabulary, numbers, {}), Counter(), Counter()
+    for row in few.collect():
+        words = (row.text or "").encode().lower().split()
+        pieces.update(p for word in words for p in vocabulary.encode_ordinary(" " + word.decode()))
+        spelled = speller.spell(speller.look_up(words)).tolist()
+        pairs.update(zip(spelled, spelled[1:]))
+    assert list(numbers) == sorted(pieces, key=lambda p: (-pieces[p], p))
+    size = 257 + lm_scoring.COMMON_PIECES
+    found = lm_scoring.count_pairs(lm_scoring.spell_texts(few, vocabulary, numbers, 9), size).reshape(size, size)
+    # Texts of one task lie end to end, so the end of one is followed by the start of the next.
+    found[0, 0] = pairs[0, 0]
+    assert {(int(a), int(b)): int(found[a, b]) for a, b in np.argwhere(found)} == pairs
+
+
+def test_words_cut_together_keep_their_pieces():
+    vocabulary = tiktoken.Encoding("test", pat_str=lm_scoring.PATTERN, mergeable_ranks=PIECES, special_tokens={})
+    words = ["then", "x\u00a0", "\u00a0then", "it's", "12the", "\u2003", "||", "the"]
+    for some in (words, ["then", "it's", "'s", "12the", "||"]):
+        speller = lm_scoring.Speller(vocabulary, {}, {})
+        numbers = speller.look_up([word.encode() for word in some])
+        for word, number in zip(some, numbers):
+            assert bytes(speller.spell(np.array([number]))[1:-1].astype(np.uint8) - 1).decode() == " " + word
+
+
 def test_token_counts_match_all_splits(documents):
     scores = {piece: -math.log(rank + 2) for piece, rank in PIECES.items()}
 
