@@ -26,6 +26,7 @@ WORDS_KEPT, TOKENS_AT_ONCE = 1 << 19, 1 << 22
 
 #: Small Latin letters, perhaps with closing punctuation: such a word only has to be looked up in the vocabulary.
 _PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:;=?-`{}~]*)")
+_MARKS = bytes(code for code in range(33, 127) if re.fullmatch(r"[!-&(-/:;=?-`{}~]", chr(code)))
 
 
 class WordTokens:
@@ -44,36 +45,43 @@ class WordTokens:
         self.letters = {code: as_bytes.pre_tokenize_str(chr(code))[0][0] for code in range(0xDF, 0x100)}
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends[[number for token, number in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self.special = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
         """The tokens of a text as little-endian 32-bit numbers."""
         found = []
         for part in text_parts(text):
-            words = part.split()
+            # The tokenizer ignores case too, but not in special tokens.
+            lower = part.lower()
+            words = (part if any(token in lower for token in self.special) else lower).split()
             if len(self.known) > WORDS_KEPT:
                 self.known.clear()
-            try:
-                found.append(b"".join(map(self.known.__getitem__, words)))
-            except KeyError:
-                self.learn([word for word in set(words) if word not in self.known])
-                found.append(b"".join(map(self.known.__getitem__, words)))
+            new = set(words).difference(self.known)
+            if new:
+                self.learn(new)
+            found.append(b"".join(map(self.known.__getitem__, words)))
         return b"".join(found)
 
-    def learn(self, words: list[bytes]) -> None:
+    def learn(self, words: set[bytes]) -> None:
         """Tokenize new words."""
         plain, parts = [], []
         for word in words:
-            match = _PLAIN.fullmatch(word.decode().lower())
-            if match:
+            letters = word.rstrip(_MARKS)
+            if letters.isalpha():
                 plain.append((word, len(parts)))
-                parts += [part for part in match.groups() if part]
+                parts.append(letters)
+                if len(letters) < len(word):
+                    parts.append(word[len(letters) :])
+            elif match := _PLAIN.fullmatch(word.decode().lower()):
+                plain.append((word, len(parts)))
+                parts += [part.translate(self.letters).encode() for part in match.groups() if part]
             else:
                 ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
                 self.known[word] = np.array(ids, "<u4").tobytes()
-        joined = " ".join(parts)
-        joined = joined if joined.isascii() else joined.translate(self.letters)
-        ids = np.array(self.plain.encode(joined, add_special_tokens=False).ids, "<u4")
+        joined = b" ".join(parts).lower().decode()
+        # This form of the call leaves out where each token stands in the text.
+        ids = np.array(self.plain.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
         # Each part has one token that can end it.
         edges = [0, *(4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()]
         data, firsts = ids.tobytes(), [first for _, first in plain]

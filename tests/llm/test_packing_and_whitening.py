@@ -63,6 +63,15 @@ def test_long_texts_and_odd_characters_tokenize_as_whole_texts(tokenizer):
         assert ids == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_words_are_learned_once_in_any_case(tokenizer):
+    plain, words = Tokenizer.from_str(tokenizer), packing.WordTokens(tokenizer)
+    for text in ["The the THE, the,", "<|ENDOFTEXT|> The <|endoftext|> THE"]:
+        ids = np.frombuffer(words.encode(text.encode()), "<u4").tolist()
+        assert ids == plain.encode(text, add_special_tokens=False).ids
+        if "|" not in text:
+            assert set(words.known) == {b"the", b"the,"}
+
+
 @pytest.mark.parametrize("kind", ["spread", "equal", "pairs", "low rank", "zero", "one"])
 def test_components_match_a_plain_eigendecomposition(kind):
     dice = np.random.default_rng(8)
