@@ -8,6 +8,7 @@ sequences on its own, wherever it is read.
 
 from __future__ import annotations
 
+import codecs
 import re
 from collections.abc import Iterator
 
@@ -24,9 +25,9 @@ from strata.llm.common import stored, text_bytes, text_parts
 WORDS_KEPT, TOKENS_AT_ONCE = 1 << 19, 1 << 22
 
 
-#: Small Latin letters, perhaps with closing punctuation: such a word only has to be looked up in the vocabulary.
-_PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:;=?-`{}~]*)")
-_MARKS = bytes(code for code in range(33, 127) if re.fullmatch(r"[!-&(-/:;=?-`{}~]", chr(code)))
+#: Small Latin letters: a word of them, perhaps with closing punctuation, only has to be looked up in the vocabulary.
+_LETTERS = re.compile(r"[a-zß-öø-ÿ]+")
+_MARKS = b"!\"#$%&()*+,-./:;=?@[\\]^_`{}~"
 
 
 class WordTokens:
@@ -34,7 +35,8 @@ class WordTokens:
 
     Only for byte-level vocabularies in lower case that drop white space, join no
     words across it, and keep letters apart from punctuation.  Plain words skip the
-    tokenizer's normalization and splitting, which take most of its time.
+    tokenizer's normalization and splitting, and what stands before closing punctuation
+    is tokenized once for all its endings.
     """
 
     def __init__(self, tokenizer: str) -> None:
@@ -42,11 +44,15 @@ class WordTokens:
         self.plain.normalizer = normalizers.Sequence([])
         self.plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.letters = {code: as_bytes.pre_tokenize_str(chr(code))[0][0] for code in range(0xDF, 0x100)}
+        # The character that the vocabulary has for each byte of a small letter.
+        letters = {letter.encode(): as_bytes.pre_tokenize_str(letter)[0][0] for letter in map(chr, range(0xDF, 0x100))}
+        names = {byte: name for letter, both in letters.items() for byte, name in zip(letter, both)}
+        self.names = "".join(names.get(byte, chr(byte)) for byte in range(256))
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends[[number for token, number in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.special = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
+        self.marks: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
         """The tokens of a text as little-endian 32-bit numbers."""
@@ -57,36 +63,41 @@ class WordTokens:
             words = (part if any(token in lower for token in self.special) else lower).split()
             if len(self.known) > WORDS_KEPT:
                 self.known.clear()
-            new = set(words).difference(self.known)
+                self.marks.clear()
+            ids = list(map(self.known.get, words))
+            new = {word for word, tokens in zip(words, ids) if tokens is None}
             if new:
                 self.learn(new)
-            found.append(b"".join(map(self.known.__getitem__, words)))
+                ids = map(self.known.__getitem__, words)
+            found.append(b"".join(ids))
         return b"".join(found)
 
+    def whole(self, word: bytes) -> bytes:
+        """The tokens of any word, by all steps of the tokenizer."""
+        return np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+
     def learn(self, words: set[bytes]) -> None:
         """Tokenize new words."""
-        plain, parts = [], []
-        for word in words:
-            letters = word.rstrip(_MARKS)
-            if letters.isalpha():
-                plain.append((word, len(parts)))
-                parts.append(letters)
-                if len(letters) < len(word):
-                    parts.append(word[len(letters) :])
-            elif match := _PLAIN.fullmatch(word.decode().lower()):
-                plain.append((word, len(parts)))
-                parts += [part.translate(self.letters).encode() for part in match.groups() if part]
+        stems, marked = {word for word in words if word.isalpha()}, []
+        for word in words.difference(stems):
+            stem = word.rstrip(_MARKS)
+            if stem.isalpha() or _LETTERS.fullmatch(stem.decode().lower()):
+                stems.add(stem)
+                if len(stem) < len(word):
+                    marked.append((word, stem, word[len(stem) :]))
             else:
-                ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-                self.known[word] = np.array(ids, "<u4").tobytes()
-        joined = b" ".join(parts).lower().decode()
+                self.known[word] = self.whole(word)
+        new = list(stems.difference(self.known))
+        joined, _ = codecs.charmap_decode(b" ".join(new).decode().lower().encode(), "strict", self.names)
         # This form of the call leaves out where each token stands in the text.
         ids = np.array(self.plain.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
-        # Each part has one token that can end it.
-        edges = [0, *(4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()]
-        data, firsts = ids.tobytes(), [first for _, first in plain]
-        for (word, first), after in zip(plain, [*firsts[1:], len(parts)]):
-            self.known[word] = data[edges[first] : edges[after]]
+        # Each stem has one token that can end it.
+        edges, data = [0, *(4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()], ids.tobytes()
+        self.known.update(zip(new, [data[first:last] for first, last in zip(edges, edges[1:])]))
+        for word, stem, marks in marked:
+            if marks not in self.marks:
+                self.marks[marks] = self.whole(marks)
+            self.known[word] = self.known[stem] + self.marks[marks]
 
 
 _WORKER: dict[str, WordTokens] = {}

@@ -72,6 +72,27 @@ def test_words_are_learned_once_in_any_case(tokenizer):
             assert set(words.known) == {b"the", b"the,"}
 
 
+def test_stems_are_tokenized_once_for_all_their_endings(tokenizer):
+    plain, words, learned = Tokenizer.from_str(tokenizer), packing.WordTokens(tokenizer), []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            learned.extend(texts[0].split())
+            return plain_words.encode_batch_fast(texts, **options)
+
+    plain_words, words.plain = words.plain, Counted()
+    for text in ["größer, größer", "größer... größer!? there, there.", "Größer; there? THERE_ été Å"]:
+        ids = np.frombuffer(words.encode(text.encode()), "<u4").tolist()
+        assert ids == plain.encode(text, add_special_tokens=False).ids
+    assert sum(word.endswith("er") for word in learned) == learned.count("there") == 1
+
+
+def test_capitals_at_the_end_of_words_beside_special_tokens(tokenizer):
+    plain, words = Tokenizer.from_str(tokenizer), packing.WordTokens(tokenizer)
+    text = "<|endoftext|> fileX PDFs, thE."
+    assert np.frombuffer(words.encode(text.encode()), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("kind", ["spread", "equal", "pairs", "low rank", "zero", "one"])
 def test_components_match_a_plain_eigendecomposition(kind):
     dice = np.random.default_rng(8)
