@@ -13,6 +13,7 @@ that still use them.
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -20,6 +21,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_COMMITTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Version:
@@ -72,20 +75,23 @@ def commit_versions(spark: SparkSession, root: str, versions: Mapping[str, Versi
     When another writer commits at the same time, its tables are kept and this
     record follows it.
     """
-    while True:
-        number, tables = _latest(spark, root)
-        record = json.dumps({name: asdict(version) for name, version in {**tables, **versions}.items()}) + "\n"
-        folder, files = _commits(spark, root)
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder, f"{number + 1:012d}")
-        try:
-            stream = files.create(path, False)
-        except Exception:
-            if files.exists(path):
-                continue
-            raise
-        stream.write(bytearray(record.encode()))
-        stream.close()
-        return
+    folder, files = _commits(spark, root)
+    # A record gets its number when it is complete, so no writer can pass over one that is being written.
+    own = spark._jvm.org.apache.hadoop.fs.Path(folder, f"new-{uuid.uuid4().hex}")
+    # Local file systems rename over a file that exists, so the writers of one process take turns.
+    with _COMMITTING:
+        while True:
+            number, tables = _latest(spark, root)
+            record = json.dumps({name: asdict(version) for name, version in {**tables, **versions}.items()}) + "\n"
+            stream = files.create(own, True)
+            stream.write(bytearray(record.encode()))
+            stream.close()
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder, f"{number + 1:012d}")
+            if not files.exists(path):
+                if files.rename(own, path):
+                    return
+                if not files.exists(path):
+                    raise OSError(f"cannot write {path}")
 
 
 def read_version(spark: SparkSession, root: str, version: Version) -> DataFrame:
